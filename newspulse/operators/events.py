@@ -24,7 +24,24 @@ from newspulse.schemas import GEO_COLUMNS
 
 
 # Value columns that order copies of one event that differ (re-loads with edits).
-COPY_TIE_BREAK = ("NumMentions", "NumSources", "NumArticles", "AvgTone", "GoldsteinScale", "SQLDATE")
+COPY_TIE_BREAK = (
+    "NumMentions",
+    "NumSources",
+    "NumArticles",
+    "AvgTone",
+    "GoldsteinScale",
+    "SQLDATE",
+    "QuadClass",
+    "IsRootEvent",
+    "EventCode",
+    "EventBaseCode",
+    "EventRootCode",
+    "Actor1Name",
+    "Actor2Name",
+    "Actor1Geo_CountryCode",
+    "Actor2Geo_CountryCode",
+    "ActionGeo_CountryCode",
+)
 
 
 def nan_to_null(c: Column) -> Column:

@@ -4,6 +4,15 @@ Default window: as_of 2024-04-01 00:00:00 and 2160 hours, so the compact-time
 bound is 20240102000000 and the load partition bound 2024-01-01.
 """
 
+# Ordering of event copies beyond the numeric columns (see COPY_TIE_BREAK).
+COPY_TIE_BREAK_REST = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in (
+        "QuadClass", "IsRootEvent", "EventCode", "EventBaseCode", "EventRootCode", "Actor1Name", "Actor2Name",
+        "Actor1Geo_CountryCode", "Actor2Geo_CountryCode", "ActionGeo_CountryCode",
+    )
+)
+
 MARKET_COUNTRIES_CTE = """
 countries AS (
   SELECT DISTINCT country FROM market_map WHERE country IS NOT NULL AND country <> ''
@@ -25,7 +34,8 @@ latest AS (
       PARTITION BY country, SOURCEURL
       ORDER BY DATEADDED DESC, GlobalEventID DESC, ingest_date ASC NULLS LAST,
                NumMentions DESC NULLS LAST, NumSources DESC NULLS LAST, NumArticles DESC NULLS LAST,
-               AvgTone DESC NULLS LAST, GoldsteinScale DESC NULLS LAST, SQLDATE DESC NULLS LAST) AS rn
+               AvgTone DESC NULLS LAST, GoldsteinScale DESC NULLS LAST, SQLDATE DESC NULLS LAST,
+               """ + COPY_TIE_BREAK_REST + """) AS rn
     FROM matched)
   WHERE rn = 1
 )"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -29,6 +30,8 @@ def _norm(v):
         return round(v, 6) + 0.0
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
     if hasattr(v, "item") and getattr(v, "ndim", 1) == 0:
         return _norm(v.item())
     if hasattr(v, "tolist") and not isinstance(v, str):
