@@ -17,3 +17,11 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run on executors (pandas stages, embedders) are shipped by
+# value, so executors need pyspark, pandas and numpy but not this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

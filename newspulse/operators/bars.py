@@ -43,12 +43,17 @@ def bars_in_span(bars: DataFrame, spans: DataFrame, time_col: str = "Datetime")
 
 
 def forward_filled_returns(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], close_col: str = "Close"
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence,
+    close_col: str = "Close",
+    filled_col: str | None = None,
 ) -> DataFrame:
     """Adds ``Return`` = c / previous c - 1 with c the forward-filled close.
 
     NULL on a series' first row, when the previous c is NULL, or when it is 0
-    (a zero close would otherwise give an infinite return).
+    (a zero close would otherwise give an infinite return).  ``filled_col``
+    keeps c under that name.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     filled = F.last(F.col(close_col), ignorenulls=True).over(
@@ -56,7 +61,8 @@ def forward_filled_returns(
     )
     df = df.withColumn("_c", filled)
     prev = F.lag("_c", 1).over(w)
-    return df.withColumn("Return", F.try_divide(F.col("_c"), prev) - F.lit(1.0)).drop("_c")
+    df = df.withColumn("Return", F.try_divide(F.col("_c"), prev) - F.lit(1.0))
+    return df.withColumnRenamed("_c", filled_col) if filled_col else df.drop("_c")
 
 
 def resample_hourly(bars: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
     if isinstance(v, datetime.date):
@@ -43,15 +43,29 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    return tuple((x is None, f"{x:.4g}" if isinstance(x, float) else str(x)) for x in row)
+
+
 def rows_of(pdf: pd.DataFrame, columns) -> list[tuple]:
     out = []
     for rec in pdf[list(columns)].itertuples(index=False, name=None):
         out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(spark_df, sql: str, data_dir: str) -> int:
-    """Assert the two results hold the same rows (doubles to 6 places); return the count."""
+    """Assert both results hold the same rows (doubles to 1e-9 relative); return the count."""
     got = spark_df.toPandas()
     want = run_sql(sql, data_dir)
     cols = list(spark_df.columns)
@@ -60,5 +74,5 @@ def assert_same(spark_df, sql: str, data_dir: str) -> int:
     g, w = rows_of(got, cols), rows_of(want, cols)
     assert len(g) == len(w), (len(g), len(w))
     for a, b in zip(g, w):
-        assert a == b, (a, b)
+        assert _same(a, b), (a, b)
     return len(g)
