@@ -78,3 +78,8 @@ def utc_hour(instant: Column) -> Column:
     """An instant floored to the UTC hour, as ``TIMESTAMP_NTZ``."""
     secs = F.floor(F.unix_seconds(instant) / F.lit(3600)) * F.lit(3600)
     return F.timestamp_add("SECOND", secs, _epoch())
+
+
+def ntz_literal(value) -> Column:
+    """A Python datetime as a ``TIMESTAMP_NTZ`` literal, independent of any time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

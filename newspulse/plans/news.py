@@ -140,3 +140,49 @@ ARTICLE_FANOUT_BY_URL_SQL = (
 SELECT country, SOURCEURL, count(*) AS records, min(GKG_DATE) AS first_record, max(GKG_DATE) AS last_record
 FROM joined WHERE GKGRECORDID IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2"""
 )
+
+
+FETCH_COLUMNS = (
+    "country",
+    "GlobalEventID",
+    "DATEADDED",
+    "SOURCEURL",
+    "AvgTone",
+    "GoldsteinScale",
+    "NumMentions",
+    "GKGRECORDID",
+    "GKG_DATE",
+    "V2Themes",
+    "V2Persons",
+    "V2Locations",
+)
+
+
+def fetch_market_news(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    hours: int = DEFAULT_HOURS,
+    out_root: str | None = None,
+) -> DataFrame:
+    """Joined market news (newest event per URL plus article records), written per market and run.
+
+    The table goes to ``<root>/market_news/<run parameters>/country=..``; a
+    rerun with the same parameters replaces it.  Returns the written table.
+    """
+    from newspulse.session import shared_dir
+
+    window = NewsWindow(as_of, hours)
+    root = out_root or f"{shared_dir(spark)}/newspulse"
+    path = f"{root}/market_news/{window.key()}"
+    joined_market_news(spark, data_dir, window).write.mode("overwrite").partitionBy("country").parquet(path)
+    return spark.read.parquet(path).select(*FETCH_COLUMNS)
+
+
+FETCH_MARKET_NEWS_SQL = (
+    sp.JOINED_EVENTS_WITH
+    + """
+SELECT country, GlobalEventID, DATEADDED, SOURCEURL, AvgTone, GoldsteinScale, NumMentions, GKGRECORDID, GKG_DATE,
+       V2Themes, V2Persons, V2Locations
+FROM joined"""
+)
