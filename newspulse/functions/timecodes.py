@@ -62,7 +62,7 @@ def try_compact_date(code: Column) -> Column:
     """``yyyyMMdd`` integer to DATE; NULL unless 8 digits and a real date."""
     c = code.cast("long")
     ok = c.between(F.lit(10**7), F.lit(10**8 - 1))
-    return F.when(ok, F.try_to_date(c.cast("string"), F.lit("yyyyMMdd")))
+    return F.when(ok, F.try_to_date(c.cast("string"), "yyyyMMdd"))
 
 
 def _epoch() -> Column:
