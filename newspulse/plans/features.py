@@ -383,15 +383,21 @@ FROM sp"""
 
 def assemble(df: DataFrame, features, vocab, label_col: str = "Target") -> DataFrame:
     """Adds ``features`` (numeric features, then one-hot calendar values) and ``label`` (double)."""
-    cols = [F.col(f).cast("double") for f in features] + one_hot(vocab)
+    # A feature with no value in a market stays NULL after scaling; it enters the vector as 0, the mean.
+    cols = [F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in features] + one_hot(vocab)
     return df.withColumns({"features": F.array(*cols), "label": F.col(label_col).cast("double")})
 
 
-def feature_vectors(spark: SparkSession, data_dir: str, window: NewsWindow) -> DataFrame:
-    """Scaled feature rows with assembled vectors and labels."""
+def named_feature_vectors(spark: SparkSession, data_dir: str, window: NewsWindow) -> tuple[DataFrame, list[str]]:
+    """Scaled feature rows with assembled vectors and labels, and the vector's element names."""
     rows = feature_rows(spark, data_dir, window)
     vocab = fit_calendar_vocabulary(rows)
-    return assemble(rows, NUMERIC_FEATURES, vocab)
+    return assemble(rows, NUMERIC_FEATURES, vocab), list(NUMERIC_FEATURES) + [name for _, name, _ in vocab]
+
+
+def feature_vectors(spark: SparkSession, data_dir: str, window: NewsWindow) -> DataFrame:
+    """Scaled feature rows with assembled vectors and labels."""
+    return named_feature_vectors(spark, data_dir, window)[0]
 
 
 def assemble_feature_vectors(
@@ -405,7 +411,13 @@ def assemble_feature_vectors(
 
 def model_rows(spark: SparkSession, data_dir: str, window: NewsWindow, test_share: float = 0.2) -> DataFrame:
     """Feature vectors with the per-market chronological split: the input of the direction models."""
-    return split_by_time(feature_vectors(spark, data_dir, window), MARKET_KEYS, "bar_time", test_share)
+    return named_model_rows(spark, data_dir, window, test_share)[0]
+
+
+def named_model_rows(spark: SparkSession, data_dir: str, window: NewsWindow, test_share: float = 0.2):
+    """:func:`model_rows` and the names of the vector's elements."""
+    rows, names = named_feature_vectors(spark, data_dir, window)
+    return split_by_time(rows, MARKET_KEYS, "bar_time", test_share), names
 
 
 def multi_market_model_data(

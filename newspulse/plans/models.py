@@ -23,7 +23,8 @@ from newspulse.ml.models import (
     score,
 )
 from newspulse.params import DEFAULT_AS_OF, DEFAULT_HOURS, NewsWindow
-from newspulse.plans.features import model_rows
+from newspulse.operators.splits import chronological_split
+from newspulse.plans.features import feature_vectors, model_rows, named_model_rows
 from newspulse.session import cut_lineage, run_dir
 
 PREDICTION_COLUMNS = ("country", "symbol", "bar_time", "probability", "prediction", "label")
@@ -231,3 +232,146 @@ def tune_network(
         ]
     )
     return spark.createDataFrame(results, schema).withColumn("is_best", F.col("trial") == F.lit(best))
+
+
+def quantile_return_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    hours: int = DEFAULT_HOURS,
+) -> DataFrame:
+    """Linear forecasts of the next-hour return at seven quantiles for the held-out rows.
+
+    Target: the Return of the next row of the same market (rows without one
+    are dropped).  Fitted on training rows of all markets by minimising the
+    pinball loss.
+    """
+    from newspulse.ml.quantile import fit_quantiles, predict_quantiles
+    from newspulse.plans.features import bar_order
+
+    window = NewsWindow(as_of, hours)
+    rows = feature_vectors(spark, data_dir, window)
+    w = Window.partitionBy("country", "symbol").orderBy(*bar_order())
+    rows = rows.withColumn("target", F.lead("Return", 1).over(w)).where(F.col("target").isNotNull())
+    rows = cut_lineage(
+        chronological_split(rows, ["country", "symbol"], "bar_time", 0.2).select(
+            "country", "symbol", "bar_time", "features", "target", "split"
+        )
+    )
+    betas = fit_quantiles(rows.where(F.col("split") == "train"))
+    test = rows.where(F.col("split") == "test")
+    return predict_quantiles(test, betas).select("country", "symbol", "bar_time", "quantile", "forecast", "target")
+
+
+def _named_split_rows(spark: SparkSession, data_dir: str, window: NewsWindow):
+    rows, names = named_model_rows(spark, data_dir, window)
+    rows = rows.select("country", "symbol", "bar_time", "features", "label", "split")
+    return cut_lineage(rows), names
+
+
+KEYS = ["country", "symbol", "bar_time"]
+
+
+def tree_shap_attributions(
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str = DEFAULT_MODEL,
+    as_of: datetime = DEFAULT_AS_OF,
+    hours: int = DEFAULT_HOURS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Exact path-dependent Shapley values of the fitted tree model for each test row and feature.
+
+    Boosted trees are explained on the margin scale, forests on the
+    probability scale.
+    """
+    from newspulse.ml.treeshap import load_ensemble, tree_attributions
+
+    if model_name not in ("boosted_trees", "random_forest"):
+        raise ValueError(f"tree attributions need a tree model, not {model_name!r}")
+    rows, names = _named_split_rows(spark, data_dir, NewsWindow(as_of, hours))
+    model = fit_direction_model(model_name, rows.where(F.col("split") == "train"), seed)
+    ensemble = load_ensemble(spark, model.stages[0], run_dir(spark, "trees"))
+    return tree_attributions(rows.where(F.col("split") == "test"), ensemble, KEYS, names)
+
+
+def network_attributions(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    hours: int = DEFAULT_HOURS,
+    seed: int = DEFAULT_SEED,
+    permutations: int = 16,
+) -> DataFrame:
+    """Shapley estimates of the network's test-row scores, with the evaluated rows as background."""
+    from newspulse.ml.explain import permutation_attributions
+
+    rows, names = _named_split_rows(spark, data_dir, NewsWindow(as_of, hours))
+    model = fit_direction_model("neural_network", rows.where(F.col("split") == "train"), seed)
+    test = rows.where(F.col("split") == "test")
+    return permutation_attributions(model, test, test, KEYS, names, permutations=permutations, seed=seed)
+
+
+def _linear_model_attributions(model, rows: DataFrame, names) -> DataFrame:
+    """w * (x - mean x) for a fitted logistic regression, on the margin scale."""
+    from newspulse.ml.attributions import linear_attributions
+
+    lr = model.stages[0]
+    weights = {n: float(w) for n, w in zip(names, lr.coefficients.toArray())}
+    wide = rows.select(*KEYS, *[F.col("features")[i].alias(n) for i, n in enumerate(names)])
+    return linear_attributions(wide, weights, float(lr.intercept), KEYS)
+
+
+def train_evaluate_explain(
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str = DEFAULT_MODEL,
+    as_of: datetime = DEFAULT_AS_OF,
+    hours: int = DEFAULT_HOURS,
+    seed: int = DEFAULT_SEED,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The whole job: feature table, fit, held-out predictions, metrics and attributions.
+
+    Predictions and attributions are written under ``out_dir``; the result is
+    a report with one row per metric (per market and pooled) and one per
+    feature's mean absolute attribution.
+    """
+    from newspulse.ml.attributions import attribution_summary
+    from newspulse.ml.treeshap import load_ensemble, tree_attributions
+
+    out = out_dir or run_dir(spark, "train_evaluate_explain")
+    rows, names = _named_split_rows(spark, data_dir, NewsWindow(as_of, hours))
+    model, pred = test_predictions(model_name, rows, seed)
+    pred.write.mode("overwrite").parquet(f"{out}/predictions")
+    pred = spark.read.parquet(f"{out}/predictions")
+    test = rows.where(F.col("split") == "test")
+    if model_name in ("boosted_trees", "random_forest"):
+        attr = tree_attributions(test, load_ensemble(spark, model.stages[0], f"{out}/trees"), KEYS, names)
+    elif model_name == "logistic_regression":
+        attr = _linear_model_attributions(model, test, names)
+    else:
+        from newspulse.ml.explain import permutation_attributions
+
+        attr = permutation_attributions(model, test, test, KEYS, names, seed=seed)
+    attr.write.mode("overwrite").parquet(f"{out}/attributions")
+    attr = spark.read.parquet(f"{out}/attributions")
+    metrics = classification_metrics(pred, score="probability")
+    long_metrics = metrics.select(
+        F.lit("metric").alias("section"),
+        "country",
+        "symbol",
+        F.explode(
+            F.array(
+                *[F.struct(F.lit(m).alias("name"), F.col(m).cast("double").alias("value")) for m in ("n", "accuracy", "precision", "recall", "roc_auc")]
+            )
+        ).alias("e"),
+    ).select("section", "country", "symbol", "e.name", "e.value")
+    summary = attribution_summary(attr).select(
+        F.lit("attribution").alias("section"),
+        F.lit(None).cast("string").alias("country"),
+        F.lit(None).cast("string").alias("symbol"),
+        F.col("feature").alias("name"),
+        F.col("mean_abs").alias("value"),
+    )
+    return long_metrics.unionByName(summary).withColumn("model_name", F.lit(model_name))
