@@ -91,26 +91,40 @@ def latest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Newest event per key: largest DATEADDED, then largest GlobalEventID.
 
     Remaining ties are copies of one event.  The earliest load wins, then
-    the larger counts and scores, so reruns always pick the same copy.  NULL
-    keys form one group.
+    the larger values of the copy columns present, so reruns always pick the
+    same copy.  Only columns present take part: callers prune first, so the
+    scan reads just what the job outputs.  NULL keys form one group.
     """
+    present = set(df.columns)
     w = Window.partitionBy(*keys).orderBy(
         F.col("DATEADDED").desc(),
         F.col("GlobalEventID").desc(),
         F.col("ingest_date").asc_nulls_last(),
-        *[F.col(c).desc_nulls_last() for c in COPY_TIE_BREAK],
+        *[F.col(c).desc_nulls_last() for c in COPY_TIE_BREAK if c in present],
     )
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def market_events(events: DataFrame, market_map: DataFrame, window: NewsWindow) -> DataFrame:
-    """Window events that mention each market country (before deduplication)."""
+EVENT_KEY_COLUMNS = ("GlobalEventID", "DATEADDED", "SOURCEURL", "ingest_date", *GEO_COLUMNS)
+
+
+def market_events(
+    events: DataFrame, market_map: DataFrame, window: NewsWindow, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Window events that mention each market country (before deduplication).
+
+    ``columns`` limits the event columns carried (keys are always kept).
+    """
+    if columns is not None:
+        events = events.select(*dict.fromkeys([*EVENT_KEY_COLUMNS, *columns]))
     return match_countries(events.where(in_window("DATEADDED", window)), market_countries(market_map))
 
 
-def latest_market_events(events: DataFrame, market_map: DataFrame, window: NewsWindow) -> DataFrame:
+def latest_market_events(
+    events: DataFrame, market_map: DataFrame, window: NewsWindow, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Newest window event per (country, SOURCEURL); the country filter comes first."""
-    return latest_per_key(market_events(events, market_map, window), ["country", "SOURCEURL"])
+    return latest_per_key(market_events(events, market_map, window, columns), ["country", "SOURCEURL"])
 
 
 def window_articles(articles: DataFrame, window: NewsWindow) -> DataFrame:

@@ -19,7 +19,7 @@ from newspulse.operators.splits import chronological_split as split_by_time
 from newspulse.operators.splits import shuffled_split as split_by_hash
 from newspulse.params import DEFAULT_AS_OF, DEFAULT_HOURS, NewsWindow
 from newspulse.plans import sqlparts as sp
-from newspulse.plans.news import HOURLY_ROLLUP_SELECT, news_hours
+from newspulse.plans.news import HOURLY_ROLLUP_SELECT, ROLLUP_COLUMNS, news_hours
 from newspulse.sources import tables
 
 MARKET_KEYS = ["country", "symbol"]
@@ -70,7 +70,7 @@ def market_hour_direction(
 
 
 MARKET_HOURS_WITH = (
-    sp.LATEST_EVENTS_WITH
+    sp.latest_events_with(ROLLUP_COLUMNS)
     + ", hourly AS ("
     + HOURLY_ROLLUP_SELECT.format(src="latest")
     + "),"
@@ -119,7 +119,7 @@ def news_bar_join(
 
 
 NEWS_BAR_JOIN_SQL = (
-    sp.LATEST_EVENTS_WITH
+    sp.latest_events_with(ROLLUP_COLUMNS)
     + ", hourly AS ("
     + HOURLY_ROLLUP_SELECT.format(src="latest")
     + "),"
@@ -154,7 +154,7 @@ def series_bounds(
 
 
 SERIES_BOUNDS_SQL = (
-    sp.LATEST_EVENTS_WITH
+    sp.latest_events_with(ROLLUP_COLUMNS)
     + ", hourly AS ("
     + HOURLY_ROLLUP_SELECT.format(src="latest")
     + """)

@@ -18,10 +18,14 @@ from newspulse.plans import sqlparts as sp
 from newspulse.sources import tables
 
 
-def latest_events(spark: SparkSession, data_dir: str, window: NewsWindow) -> DataFrame:
-    """All columns of the newest window event per (country, SOURCEURL)."""
+ROLLUP_COLUMNS = ("NumMentions", "NumSources", "NumArticles", "AvgTone", "GoldsteinScale")
+URL_COLUMNS = ("NumMentions", "AvgTone")
+
+
+def latest_events(spark: SparkSession, data_dir: str, window: NewsWindow, columns=None) -> DataFrame:
+    """The newest window event per (country, SOURCEURL), with ``columns`` (all when None)."""
     return latest_market_events(
-        tables.news_events(spark, data_dir), tables.market_map(spark, data_dir), window
+        tables.news_events(spark, data_dir), tables.market_map(spark, data_dir), window, columns
     )
 
 
@@ -29,13 +33,13 @@ def latest_event_per_url(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, hours: int = DEFAULT_HOURS
 ) -> DataFrame:
     """Per market country, the newest window event of each source URL."""
-    return latest_events(spark, data_dir, NewsWindow(as_of, hours)).select(
+    return latest_events(spark, data_dir, NewsWindow(as_of, hours), URL_COLUMNS).select(
         "country", "SOURCEURL", "GlobalEventID", "DATEADDED", "AvgTone", "NumMentions"
     )
 
 
 LATEST_EVENT_PER_URL_SQL = (
-    sp.LATEST_EVENTS_WITH
+    sp.latest_events_with(URL_COLUMNS)
     + """
 SELECT country, SOURCEURL, GlobalEventID, DATEADDED, AvgTone, NumMentions FROM latest"""
 )
@@ -43,7 +47,7 @@ SELECT country, SOURCEURL, GlobalEventID, DATEADDED, AvgTone, NumMentions FROM l
 
 def news_hours(spark: SparkSession, data_dir: str, window: NewsWindow) -> DataFrame:
     """Hourly news series per country from the newest event per URL."""
-    return hourly_rollup(latest_events(spark, data_dir, window))
+    return hourly_rollup(latest_events(spark, data_dir, window, ROLLUP_COLUMNS))
 
 
 def hourly_news_rollup(
@@ -80,7 +84,7 @@ SELECT country, """
 FROM {src} GROUP BY 1, 2"""
 )
 
-HOURLY_NEWS_ROLLUP_SQL = sp.LATEST_EVENTS_WITH + HOURLY_ROLLUP_SELECT.format(src="latest")
+HOURLY_NEWS_ROLLUP_SQL = sp.latest_events_with(ROLLUP_COLUMNS) + HOURLY_ROLLUP_SELECT.format(src="latest")
 
 
 ARTICLE_JOIN_COLUMNS = (

@@ -79,3 +79,26 @@ bars AS (
 )"""
 
 NULLIF_NAN = "CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+# Copy columns in tie-break order (see COPY_TIE_BREAK in the event operators).
+COPY_ORDER = (
+    "NumMentions", "NumSources", "NumArticles", "AvgTone", "GoldsteinScale", "SQLDATE", "QuadClass", "IsRootEvent",
+    "EventCode", "EventBaseCode", "EventRootCode", "Actor1Name", "Actor2Name", "Actor1Geo_CountryCode",
+    "Actor2Geo_CountryCode", "ActionGeo_CountryCode",
+)
+
+
+def latest_events_with(columns) -> str:
+    """WITH clause up to ``latest`` when only ``columns`` of the copies break ties."""
+    ties = ", ".join(f"{c} DESC NULLS LAST" for c in COPY_ORDER if c in columns)
+    latest = f"""
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY country, SOURCEURL
+      ORDER BY DATEADDED DESC, GlobalEventID DESC, ingest_date ASC NULLS LAST{", " + ties if ties else ""}) AS rn
+    FROM matched)
+  WHERE rn = 1
+)"""
+    return "WITH " + ",".join([MARKET_COUNTRIES_CTE, MATCHED_WINDOW_EVENTS_CTE, latest])
