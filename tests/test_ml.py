@@ -17,7 +17,7 @@ def test_quantile_fit_is_near_the_minimum(spark):
     x = rng.normal(size=40)
     y = 1 + 2 * x + rng.standard_t(3, size=40)
     df = spark.createDataFrame([([float(a)], float(b)) for a, b in zip(x, y)], "features array<double>, target double")
-    betas = fit_quantiles(df, iterations=40)
+    betas = fit_quantiles(df)
     assert set(betas) == {0.02, 0.1, 0.25, 0.5, 0.75, 0.9, 0.98}
     for q, b in betas.items():
         r = y - b[0] - b[1] * x
@@ -72,13 +72,12 @@ def test_shuffled_split_is_exact_and_partition_free(spark):
     assert len(ta) == 21 and ta == tb
 
 
-@pytest.mark.xfail(reason="IRLS can stop above the exact minimum; an exact interior-point finish is not built yet", strict=False)
 def test_quantile_fit_reaches_the_minimum(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=30)
     y = 1 + 2 * x + rng.standard_t(3, size=30)
     df = spark.createDataFrame([([float(a)], float(b)) for a, b in zip(x, y)], "features array<double>, target double")
-    betas = fit_quantiles(df, iterations=60)
+    betas = fit_quantiles(df)
 
     def loss(b0, b1, q):
         r = y - b0 - b1 * x
