@@ -164,6 +164,76 @@ def shap_values(ensemble: Ensemble, x, width: int) -> np.ndarray:
     return phi
 
 
+def tree_shap_batch(tree: Tree, xs: np.ndarray, phi: np.ndarray, scale: float = 1.0) -> None:
+    """Vectorised :func:`tree_shap` for a batch of rows ``xs`` (rows x features).
+
+    Zero fractions depend only on the tree; one fractions depend on the row,
+    so one recursion over the tree carries arrays over all rows.  A child's
+    one fraction is the parent's where the row goes that way, else 0.
+    """
+    n = xs.shape[0]
+
+    def extend(path, zero, one, feature):
+        path = [[e[0], e[1], e[2], e[3].copy()] for e in path]
+        depth = len(path)
+        path.append([feature, zero, one, np.full(n, 1.0 if depth == 0 else 0.0)])
+        for i in range(depth - 1, -1, -1):
+            path[i + 1][3] = path[i + 1][3] + one * path[i][3] * (i + 1) / (depth + 1)
+            path[i][3] = zero * path[i][3] * (depth - i) / (depth + 1)
+        return path
+
+    def unwound(path, k):
+        """Path weights after removing entry ``k`` (entries shifted)."""
+        depth = len(path) - 1
+        zero, one = path[k][1], path[k][2]
+        nz = one != 0
+        safe_one = np.where(nz, one, 1.0)
+        carry = path[depth][3].copy()
+        weights = [e[3].copy() for e in path]
+        for i in range(depth - 1, -1, -1):
+            keep = weights[i]
+            w_one = carry * (depth + 1) / ((i + 1) * safe_one)
+            w_zero = keep * (depth + 1) / (zero * (depth - i)) if zero != 0 else np.zeros(n)
+            carry = np.where(nz, keep - w_one * zero * (depth - i) / (depth + 1), carry)
+            weights[i] = np.where(nz, w_one, w_zero)
+        out = [[e[0], e[1], e[2], None] for e in path]
+        for i in range(k, depth):
+            out[i][0], out[i][1], out[i][2] = out[i + 1][0], out[i + 1][1], out[i + 1][2]
+        for i in range(depth):
+            out[i][3] = weights[i]
+        return out[:-1]
+
+    def recurse(j, path, zero, one, feature):
+        path = extend(path, zero, one, feature)
+        if tree.left[j] < 0:
+            for i in range(1, len(path)):
+                w = sum(e[3] for e in unwound(path, i))
+                phi[:, path[i][0]] += scale * w * (path[i][2] - path[i][1]) * tree.value[j]
+            return
+        f = tree.feature[j]
+        lc, rc = tree.left[j], tree.right[j]
+        goes_left = xs[:, f] <= tree.threshold[j]
+        in_zero, in_one = 1.0, np.ones(n)
+        for k in range(1, len(path)):
+            if path[k][0] == f:
+                in_zero, in_one = path[k][1], path[k][2]
+                path = unwound(path, k)
+                break
+        total = tree.cover[lc] + tree.cover[rc]
+        recurse(lc, path, in_zero * tree.cover[lc] / total, np.where(goes_left, in_one, 0.0), f)
+        recurse(rc, path, in_zero * tree.cover[rc] / total, np.where(goes_left, 0.0, in_one), f)
+
+    recurse(0, [], 1.0, np.ones(n), -1)
+
+
+def shap_batch(ensemble: Ensemble, xs: np.ndarray, width: int) -> np.ndarray:
+    """Shapley values of every row of ``xs`` (rows x width)."""
+    phi = np.zeros((xs.shape[0], width))
+    for t, w in zip(ensemble.trees, ensemble.weights):
+        tree_shap_batch(t, xs, phi, w)
+    return phi
+
+
 ATTRIBUTION_FIELDS = [
     StructField("feature", StringType(), False),
     StructField("attribution", DoubleType(), False),
@@ -181,18 +251,13 @@ def tree_attributions(
 
     def explain(batches):
         for pdf in batches:
-            out = {k: [] for k in keys}
-            feat, attr = [], []
-            for rec in pdf.itertuples(index=False):
-                x = np.asarray(getattr(rec, features), dtype=float)
-                phi = shap_values(ensemble, x, len(names))
-                for k in keys:
-                    out[k].extend([getattr(rec, k)] * len(names))
-                feat.extend(names)
-                attr.extend(phi.tolist())
-            res = pd.DataFrame(out)
-            res["feature"] = feat
-            res["attribution"] = attr
+            if len(pdf) == 0:
+                continue
+            xs = np.stack(pdf[features].to_numpy()).astype(float)
+            phi = shap_batch(ensemble, xs, len(names))
+            res = pdf[keys].loc[pdf.index.repeat(len(names))].reset_index(drop=True)
+            res["feature"] = np.tile(names, len(pdf))
+            res["attribution"] = phi.ravel()
             res["base_value"] = base
             yield res
 
