@@ -35,10 +35,14 @@ class StageCache:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def entries(self) -> list:
+    def entries(self, stage: str | None = None, key: str | None = None) -> list:
         """Newest manifest entry per (stage, key, country); one small row each."""
         try:
             m = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/manifest")
+            if stage is not None:
+                m = m.where(F.col("stage") == F.lit(stage))
+            if key is not None:
+                m = m.where(F.col("cache_key") == F.lit(key))
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return []
@@ -52,7 +56,7 @@ class StageCache:
         """Country -> (written_at, path) of stored results still fresh at ``now``."""
         limit = STAGE_EXPIRY[stage]
         out = {}
-        for e in self.entries():
+        for e in self.entries(stage, key):
             if e["stage"] == stage and e["cache_key"] == key and e["country"] in countries:
                 if now - e["written_at"] <= limit:
                     out[e["country"]] = (e["written_at"], e["path"])
