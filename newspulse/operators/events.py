@@ -132,12 +132,30 @@ def window_articles(articles: DataFrame, window: NewsWindow) -> DataFrame:
     return articles.where(in_window("DATE", window) & F.col("DocumentIdentifier").isNotNull())
 
 
-def join_articles(events: DataFrame, articles: DataFrame, article_columns: Sequence[str]) -> DataFrame:
+# A URL with more article records than this is a hot key: its records are
+# spread over ``HOT_URL_SALTS`` buckets instead of landing in one task.
+HOT_URL_RECORDS = 50_000
+HOT_URL_SALTS = 32
+
+
+def join_articles(
+    events: DataFrame,
+    articles: DataFrame,
+    article_columns: Sequence[str],
+    hot_records: int = HOT_URL_RECORDS,
+    salts: int = HOT_URL_SALTS,
+) -> DataFrame:
     """Left join on URL: unmatched events keep one row, k records give k rows.
 
     ``DATE`` is renamed ``GKG_DATE`` so it cannot collide with other time
-    columns (Spark resolves names case-blind).  A URL with many records is a
-    skewed key on the article side; adaptive skew-join splitting handles it.
+    columns (Spark resolves names case-blind).  A live-coverage URL can carry
+    a large share of all records, and in a left join adaptive execution can
+    only split the event side, so hot URLs (more than ``hot_records``
+    records, found by a partial aggregation) are salted: their records are
+    spread over ``salts`` buckets, their few event rows are copied to every
+    bucket and joined inner (a hot URL always has records).  All other URLs
+    take the plain left join.  The hot-URL list is bounded by
+    records / ``hot_records`` and is broadcast.
     """
     right = articles.select(
         F.col("DocumentIdentifier").alias("_doc"),
@@ -147,7 +165,29 @@ def join_articles(events: DataFrame, articles: DataFrame, article_columns: Seque
             if c != "DocumentIdentifier"
         ],
     )
-    return events.join(right, events["SOURCEURL"] == right["_doc"], "left").drop("_doc")
+    hot = (
+        right.groupBy("_doc")
+        .agg(F.count(F.lit(1)).alias("_records"))
+        .where(F.col("_records") > F.lit(hot_records))
+        .select(F.col("_doc").alias("_hot_doc"), F.lit(True).alias("_hot"))
+    )
+    hot = bounded_broadcast(hot)
+    left = events.join(hot, events["SOURCEURL"] == hot["_hot_doc"], "left").drop("_hot_doc")
+    marked = right.join(hot, right["_doc"] == hot["_hot_doc"], "left").drop("_hot_doc")
+    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+
+    cold_left = left.where(~is_hot).drop("_hot")
+    cold_right = marked.where(~is_hot).drop("_hot")
+    cold = cold_left.join(cold_right, cold_left["SOURCEURL"] == cold_right["_doc"], "left").drop("_doc")
+
+    hot_left = left.where(is_hot).drop("_hot").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    hot_right = marked.where(is_hot).drop("_hot").withColumn(
+        "_salt", F.pmod(F.xxhash64(F.col("GKGRECORDID")), F.lit(salts)).cast("int")
+    )
+    hot_join = hot_left.join(
+        hot_right, (hot_left["SOURCEURL"] == hot_right["_doc"]) & (hot_left["_salt"] == hot_right["_salt"]), "inner"
+    ).drop("_doc", "_salt")
+    return cold.unionByName(hot_join)
 
 
 def hourly_rollup(df: DataFrame, keys: Sequence[str] = ("country",), time_col: str = "DATEADDED") -> DataFrame:

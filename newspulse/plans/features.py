@@ -27,7 +27,7 @@ from newspulse.params import DEFAULT_AS_OF, DEFAULT_HOURS, NewsWindow
 from newspulse.plans import sqlparts as sp
 from newspulse.plans.markets import MARKET_HOURS_WITH, MARKET_KEYS, market_hour_rows
 from newspulse.plans.news import HOURLY_ROLLUP_SELECT, joined_market_news
-from newspulse.session import run_dir
+from newspulse.session import balanced, run_dir
 from newspulse.sources import tables
 
 log = logging.getLogger(__name__)
@@ -171,7 +171,7 @@ def load_market_series(
     news, bars, stopped = market_series(spark, data_dir, window)
     out = out_dir or run_dir(spark, "market_series")
     both = _as_series(news, "news").unionByName(_as_series(bars, "bars"))
-    both.write.mode("overwrite").partitionBy("series", "country").parquet(f"{out}/series")
+    balanced(both, "series", "country").write.mode("overwrite").partitionBy("series", "country").parquet(f"{out}/series")
     stopped.write.mode("overwrite").parquet(f"{out}/stopped")
     for r in spark.read.parquet(f"{out}/stopped").collect():  # one row per stopped market
         log.warning("market %s/%s stopped: %s", r["country"], r["symbol"], r["reason"])
@@ -448,5 +448,5 @@ def multi_market_model_data(
         "country", "symbol", "bar_time", "features", "label", "split"
     )
     path = out_dir or run_dir(spark, "model_data")
-    out.write.mode("overwrite").partitionBy("split").parquet(path)
+    balanced(out, "split").write.mode("overwrite").partitionBy("split").parquet(path)
     return spark.read.parquet(path).select("country", "symbol", "bar_time", "features", "label", "split")

@@ -174,12 +174,12 @@ def fetch_market_news(
     The table goes to ``<root>/market_news/<run parameters>/country=..``; a
     rerun with the same parameters replaces it.  Returns the written table.
     """
-    from newspulse.session import shared_dir
+    from newspulse.session import balanced, shared_dir
 
     window = NewsWindow(as_of, hours)
     root = out_root or f"{shared_dir(spark)}/newspulse"
     path = f"{root}/market_news/{window.key()}"
-    joined_market_news(spark, data_dir, window).write.mode("overwrite").partitionBy("country").parquet(path)
+    balanced(joined_market_news(spark, data_dir, window), "country").write.mode("overwrite").partitionBy("country").parquet(path)
     return spark.read.parquet(path).select(*FETCH_COLUMNS)
 
 

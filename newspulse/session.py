@@ -35,3 +35,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     recomputes from the checkpoint, not from the raw tables.
     """
     return df.checkpoint(eager=True)
+
+
+def balanced(df: DataFrame, *partition_cols: str) -> DataFrame:
+    """Lay out ``df`` for a write partitioned by ``partition_cols``.
+
+    The rebalance hint lets adaptive execution cluster rows of one partition
+    value into few tasks while splitting large values over several, so each
+    partition folder gets a few well-sized files instead of one file per
+    task.
+    """
+    return df.hint("rebalance", *partition_cols) if partition_cols else df.hint("rebalance")

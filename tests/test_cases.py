@@ -203,3 +203,23 @@ def test_vector_mean(spark):
 
 def test_compact_hour(spark):
     assert one(spark, 20240229235959, "long").select(compact_hour(F.col("v"))).first()[0] == datetime(2024, 2, 29, 23)
+
+
+def test_hot_url_salting_keeps_left_join_results(spark):
+    from newspulse.operators.events import join_articles
+
+    # Made-up events and article records for the test: one hot URL, one cold, one unmatched.
+    events = spark.createDataFrame(
+        [("TH", 1, "hot"), ("US", 2, "hot"), ("TH", 3, "cold"), ("TH", 4, "none"), ("TH", 5, None)],
+        "country string, GlobalEventID long, SOURCEURL string",
+    )
+    arts = spark.createDataFrame(
+        [(f"r{i}", "hot", 20240101000000 + i) for i in range(40)] + [("c1", "cold", 20240101000000)],
+        "GKGRECORDID string, DocumentIdentifier string, DATE long",
+    )
+    cols = ["GKGRECORDID", "DATE", "DocumentIdentifier"]
+    salted = join_articles(events, arts, cols, hot_records=10, salts=4)
+    plain = join_articles(events, arts, cols, hot_records=10**9)
+    a = sorted((tuple(r) for r in salted.collect()), key=lambda t: (t[1], t[3] or ""))
+    b = sorted((tuple(r) for r in plain.select(*salted.columns).collect()), key=lambda t: (t[1], t[3] or ""))
+    assert a == b and len(a) == 40 * 2 + 1 + 1 + 1
