@@ -68,7 +68,7 @@ def load_ensemble(spark: SparkSession, tree_model, path: str) -> Ensemble:
     Boosted trees explain the margin (summed weighted leaf values); forests
     explain the probability of class 1 (mean of the leaves' class-1 shares).
     """
-    tree_model.write().overwrite().save(path)
+    tree_model.write().save(path)
     nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
     meta = spark.read.parquet(f"{path}/treesMetadata").collect()
     weights = {r[0]: float(r[2]) for r in meta}

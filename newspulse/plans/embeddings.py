@@ -158,5 +158,5 @@ def enrich_market_news(
     store = store or default_store(spark)
     out = enrich(joined_market_news(spark, data_dir, window), store)
     path = out_dir or run_dir(spark, "enriched")
-    out.select(*ENRICHED_COLUMNS).write.mode("overwrite").parquet(path)
+    out.select(*ENRICHED_COLUMNS).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -171,8 +171,8 @@ def load_market_series(
     news, bars, stopped = market_series(spark, data_dir, window)
     out = out_dir or run_dir(spark, "market_series")
     both = _as_series(news, "news").unionByName(_as_series(bars, "bars"))
-    balanced(both, "series", "country").write.mode("overwrite").partitionBy("series", "country").parquet(f"{out}/series")
-    stopped.write.mode("overwrite").parquet(f"{out}/stopped")
+    balanced(both, "series", "country").write.mode("errorifexists").partitionBy("series", "country").parquet(f"{out}/series")
+    stopped.write.mode("errorifexists").parquet(f"{out}/stopped")
     for r in spark.read.parquet(f"{out}/stopped").collect():  # one row per stopped market
         log.warning("market %s/%s stopped: %s", r["country"], r["symbol"], r["reason"])
     written = spark.read.parquet(f"{out}/series")
@@ -448,5 +448,5 @@ def multi_market_model_data(
         "country", "symbol", "bar_time", "features", "label", "split"
     )
     path = out_dir or run_dir(spark, "model_data")
-    balanced(out, "split").write.mode("overwrite").partitionBy("split").parquet(path)
+    balanced(out, "split").write.mode("errorifexists").partitionBy("split").parquet(path)
     return spark.read.parquet(path).select("country", "symbol", "bar_time", "features", "label", "split")

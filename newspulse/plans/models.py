@@ -146,7 +146,7 @@ def best_epoch_checkpoint(
     train = as_vectors(rows.where(F.col("split") == "train"))
     width = len(train.select("features").first()["features"])
     model, history = fit_network(train, width, seed=seed)
-    model.write().overwrite().save(model_dir or run_dir(spark, "network"))
+    model.write().save(model_dir or run_dir(spark, "network"))
     schema = StructType(
         [StructField("epoch", IntegerType()), StructField("val_accuracy", DoubleType()), StructField("is_best", BooleanType())]
     )
@@ -343,7 +343,7 @@ def train_evaluate_explain(
     out = out_dir or run_dir(spark, "train_evaluate_explain")
     rows, names = _named_split_rows(spark, data_dir, NewsWindow(as_of, hours))
     model, pred = test_predictions(model_name, rows, seed)
-    pred.write.mode("overwrite").parquet(f"{out}/predictions")
+    pred.write.mode("errorifexists").parquet(f"{out}/predictions")
     pred = spark.read.parquet(f"{out}/predictions")
     test = rows.where(F.col("split") == "test")
     if model_name in ("boosted_trees", "random_forest"):
@@ -354,7 +354,7 @@ def train_evaluate_explain(
         from newspulse.ml.explain import permutation_attributions
 
         attr = permutation_attributions(model, test, test, KEYS, names, seed=seed)
-    attr.write.mode("overwrite").parquet(f"{out}/attributions")
+    attr.write.mode("errorifexists").parquet(f"{out}/attributions")
     attr = spark.read.parquet(f"{out}/attributions")
     metrics = classification_metrics(pred, score="probability")
     long_metrics = metrics.select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -171,15 +172,18 @@ def fetch_market_news(
 ) -> DataFrame:
     """Joined market news (newest event per URL plus article records), written per market and run.
 
-    The table goes to ``<root>/market_news/<run parameters>/country=..``; a
-    rerun with the same parameters replaces it.  Returns the written table.
+    The table goes to ``<root>/market_news/<run parameters>/run=<id>/country=..``,
+    a fresh folder per run, so earlier runs' tables stay readable.  Returns
+    the written table.
     """
     from newspulse.session import balanced, shared_dir
 
     window = NewsWindow(as_of, hours)
     root = out_root or f"{shared_dir(spark)}/newspulse"
-    path = f"{root}/market_news/{window.key()}"
-    balanced(joined_market_news(spark, data_dir, window), "country").write.mode("overwrite").partitionBy("country").parquet(path)
+    path = f"{root}/market_news/{window.key()}/run={uuid.uuid4().hex}"
+    balanced(joined_market_news(spark, data_dir, window), "country").write.mode("errorifexists").partitionBy(
+        "country"
+    ).parquet(path)
     return spark.read.parquet(path).select(*FETCH_COLUMNS)
 
 
