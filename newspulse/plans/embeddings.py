@@ -78,7 +78,7 @@ def embed_summaries(
     """Every distinct summary text embedded once per model, with a status.
 
     Texts already stored report 'ok' with their stored vector; the rest are
-    embedded now.
+    embedded now.  An empty text reports 'empty' with no vector.
     """
     store = store or default_store(spark)
     emb = embedder or HashingEmbedder(model=model)
@@ -91,7 +91,13 @@ def embed_summaries(
         .join(fresh.select("text_hash"), "text_hash", "left_anti")
         .select("text_hash", "model", F.lit("ok").alias("status"), "embedding")
     )
-    return fresh.select("text_hash", "model", "status", "embedding").unionByName(stored)
+    empty = (
+        texts.where(F.col("combined").isNull() | (F.col("combined") == ""))
+        .select(text_hash(F.coalesce(F.col("combined"), F.lit(""))).alias("text_hash"))
+        .distinct()
+        .select("text_hash", F.lit(emb.model).alias("model"), F.lit("empty").alias("status"), F.lit(None).cast("array<float>").alias("embedding"))
+    )
+    return fresh.select("text_hash", "model", "status", "embedding").unionByName(stored).unionByName(empty)
 
 
 def attach_vectors(rows: DataFrame, store: EmbeddingStore, model: str, text_col: str = "combined") -> DataFrame:

@@ -111,3 +111,35 @@ def test_stream_restart_counts_every_row_once(spark, sf001, tmp_path):
     # A third run with nothing new changes nothing.
     out = run_hourly_rollup(spark, landing, countries, target, ckpt)
     assert_same(out.select("country", "hour", "event_count", "total_mentions", "avg_tone"), from_sql, sf001)
+
+
+def test_ingest_rerun_of_a_day_replaces_only_that_partition(spark, sf001, tmp_path):
+    from newspulse.sources.ingest import ingest_news_events
+
+    out = str(tmp_path / "ingest")
+    full = ingest_news_events(spark, sf001, out)
+    before = {r["ingest_date"]: r["count"] for r in full.groupBy("ingest_date").count().collect()}
+    day = sorted(before)[len(before) // 2]
+    other = sorted(before)[0]
+    other_files = sorted(os.listdir(os.path.join(out, "clean", f"ingest_date={other}")))
+    again = ingest_news_events(spark, sf001, out, days=[day])
+    after = {r["ingest_date"]: r["count"] for r in again.groupBy("ingest_date").count().collect()}
+    assert after == before
+    assert sorted(os.listdir(os.path.join(out, "clean", f"ingest_date={other}"))) == other_files
+
+
+def test_cache_refresh_checks_enriched_first(spark, sf001, tmp_path):
+    from newspulse.plans.caches import refresh_news_caches
+
+    root = str(tmp_path / "cache")
+    t0 = datetime(2024, 4, 1)
+    first = {(r["stage"], r["country"]): r["action"] for r in refresh_news_caches(spark, sf001, now=t0, cache_root=root).collect()}
+    assert set(first.values()) == {"recomputed"}
+    later = refresh_news_caches(spark, sf001, now=t0 + timedelta(days=6), cache_root=root).collect()
+    acts = {(r["stage"], r["country"]): (r["reused"], r["action"]) for r in later}
+    countries = {c for _, c in first}
+    for c in countries:
+        assert acts[("enriched", c)] == (True, "reused")
+        assert acts[("joined", c)] == (False, "skipped")
+    off = refresh_news_caches(spark, sf001, now=t0 + timedelta(days=6), use_cache=False, cache_root=root).collect()
+    assert all(r["action"] == "recomputed" for r in off)
