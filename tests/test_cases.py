@@ -2,7 +2,6 @@
 
 from datetime import date, datetime
 
-import numpy as np
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F

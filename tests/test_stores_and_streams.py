@@ -3,7 +3,6 @@
 import os
 from datetime import date, datetime, timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from newspulse.operators.embeddings import HashingEmbedder, RateLimitError, RetryPolicy, embed_one, embed_texts
