@@ -34,3 +34,21 @@ def test_market_map_is_broadcast(spark, sf001):
 def test_window_keys():
     w = NewsWindow()
     assert w.cutoff_code == 20240102000000 and str(w.partition_floor) == "2024-01-01"
+
+
+def test_hot_urls_are_limited_before_the_shuffle(spark, sf001):
+    p = plan(news.latest_event_per_url(spark, sf001))
+    # One group limit runs per task before the exchange, one after it.
+    assert p.count("WindowGroupLimit") >= 2
+    lines = p.splitlines()
+    exchange = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and "SOURCEURL" in line][0]
+    limits = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line]
+    # Plans print parents first: a limit listed below the exchange runs before it.
+    assert any(i > exchange for i in limits) and any(i < exchange for i in limits)
+
+
+def test_rollup_aggregates_before_the_shuffle(spark, sf001):
+    p = plan(news.hourly_news_rollup(spark, sf001))
+    lines = [line.strip() for line in p.splitlines()]
+    aggs = [i for i, line in enumerate(lines) if "HashAggregate" in line and "partial_" in line]
+    assert aggs, "no partial aggregation"
