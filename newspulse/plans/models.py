@@ -97,12 +97,24 @@ def metrics_by_model(
     seed: int = DEFAULT_SEED,
     names=MODEL_NAMES,
 ) -> DataFrame:
-    """Each named model fitted on the same training rows and measured on the same test rows."""
+    """Each named model fitted on the same training rows and measured on the same test rows.
+
+    The models are fitted concurrently.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     rows = split_model_rows(spark, data_dir, NewsWindow(as_of, hours))
-    out = None
-    for name in names:
-        m = metrics_of(cut_lineage(test_predictions(name, rows, seed)[1]), name)
-        out = m if out is None else out.unionByName(m)
+
+    def one(name: str) -> DataFrame:
+        return metrics_of(cut_lineage(test_predictions(name, rows, seed)[1]), name)
+
+    # The fits are independent; submitting them from threads lets Spark run
+    # their jobs side by side on the cluster.
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        results = list(pool.map(one, names))
+    out = results[0]
+    for m in results[1:]:
+        out = out.unionByName(m)
     return out
 
 
