@@ -74,7 +74,8 @@ class EmbeddingStore:
             batch.select("text_hash", "model", "embedding")
             .where(F.col("embedding").isNotNull())
             .groupBy("text_hash", "model")
-            .agg(F.min_by("embedding", F.col("embedding").cast("string")).alias("embedding"))
+            # Rows sharing a key embed the same text, so any one of them will do.
+            .agg(F.first("embedding", ignorenulls=True).alias("embedding"))
         )
         if self._exists():
             new = new.join(self.keys(), ["text_hash", "model"], "left_anti")
