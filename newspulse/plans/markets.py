@@ -399,7 +399,8 @@ def tone_return_correlation(
 ) -> DataFrame:
     """Per market, Pearson correlation of hourly tone with the same-hour and next-hour return."""
     rows = market_hour_rows(spark, data_dir, NewsWindow(as_of, hours))
-    w = Window.partitionBy(*MARKET_KEYS).orderBy("hour", "bar_time")
+    # Two different bars at one time are ordered by their return, so "next" is well defined.
+    w = Window.partitionBy(*MARKET_KEYS).orderBy("hour", "bar_time", "Return")
     rows = rows.withColumn("_next", F.lead("Return", 1).over(w))
     tone = F.col("avg_tone")
     same = tone.isNotNull() & F.col("Return").isNotNull()
@@ -415,3 +416,24 @@ def tone_return_correlation(
         guarded(tone, F.col("Return"), same).alias("same_hour_corr"),
         guarded(tone, F.col("_next"), nxt).alias("next_hour_corr"),
     )
+
+
+def _sql_corr(x: str, y: str) -> str:
+    ok = f"{x} IS NOT NULL AND {y} IS NOT NULL"
+    return (
+        f"CASE WHEN count(*) FILTER (WHERE {ok}) >= 2 AND var_pop({x}) FILTER (WHERE {ok}) > 0 "
+        f"AND var_pop({y}) FILTER (WHERE {ok}) > 0 THEN corr({y}, {x}) FILTER (WHERE {ok}) END"
+    )
+
+
+TONE_RETURN_CORRELATION_SQL = (
+    MARKET_HOURS_WITH
+    + """,
+nx AS (SELECT *, lead(Return) OVER (PARTITION BY country, symbol ORDER BY hour, bar_time, Return) AS next_return FROM mhd)
+SELECT country, symbol, count(*) FILTER (WHERE avg_tone IS NOT NULL AND Return IS NOT NULL) AS pairs, """
+    + _sql_corr("avg_tone", "Return")
+    + " AS same_hour_corr, "
+    + _sql_corr("avg_tone", "next_return")
+    + """ AS next_hour_corr
+FROM nx GROUP BY country, symbol"""
+)

@@ -19,6 +19,7 @@ PAIRS = [
     (markets.symbol_hourly_returns, markets.SYMBOL_HOURLY_RETURNS_SQL),
     (markets.direction_labels, markets.DIRECTION_LABELS_SQL),
     (markets.chronological_split, markets.CHRONOLOGICAL_SPLIT_SQL),
+    (markets.tone_return_correlation, markets.TONE_RETURN_CORRELATION_SQL),
     (text.event_entity_lists, text.EVENT_ENTITY_LISTS_SQL),
     (text.event_summary_text, text.EVENT_SUMMARY_TEXT_SQL),
     (text.event_label_columns, text.EVENT_LABEL_COLUMNS_SQL),
