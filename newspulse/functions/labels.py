@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newspulse.functions.timecodes import compact_datetime
 
 # Quad class codes and their names.
 QUAD_CLASS_NAMES = {
@@ -59,7 +58,9 @@ def summary_sentence(
     added: Column, persons: Column, organizations: Column, locations: Column, themes: Column
 ) -> Column:
     """The fixed one-sentence event summary; empty lists read 'None mentioned'."""
-    when = F.coalesce(F.date_format(compact_datetime(added), "yyyy-MM-dd HH:mm:ss"), F.lit("an unknown date"))
+    # Built from the digits: formatting a time would pass through the session's time zone.
+    digits = F.regexp_replace(added.cast("string"), r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)$", "$1-$2-$3 $4:$5:$6")
+    when = F.coalesce(digits, F.lit("an unknown date"))
     none = "None mentioned"
     return F.concat(
         F.lit("On "),

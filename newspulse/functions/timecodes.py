@@ -42,7 +42,8 @@ def compact_datetime(code: Column) -> Column:
 def try_compact_datetime(code: Column) -> Column:
     """Lenient version: NULL unless the code has 14 digits and is a real time."""
     y, mo, d, h, mi, s = compact_parts(code)
-    ok = code.between(F.lit(10**13), F.lit(10**14 - 1))
+    # Spark would carry second 60 over to the next minute.
+    ok = code.between(F.lit(10**13), F.lit(10**14 - 1)) & (s < 60)
     return F.when(ok, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
 
 

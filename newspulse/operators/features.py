@@ -95,10 +95,12 @@ def scale_within(df: DataFrame, keys: Sequence[str], features: Sequence[str] = N
 
 
 def fit_scaling(
-    df: DataFrame, features: Sequence[str] = NUMERIC_FEATURES, where: Column | None = None
+    df: DataFrame, features: Sequence[str] = NUMERIC_FEATURES, where: Column | None = None, filled: bool = True
 ) -> dict[str, tuple[float, float]]:
-    """Pooled (mean, filled population deviation) per feature with at least one value.
+    """Pooled (mean, population deviation) per feature with at least one value.
 
+    With ``filled``, the deviation is that of the values after NULLs have become
+    the mean; otherwise that of the values that are there.
     Features that are NULL in every fitting row are left out.  One small
     aggregate row comes back to the driver.
     """
@@ -111,7 +113,7 @@ def fit_scaling(
     stats = {}
     for f in features:
         if row[f"{f}__c"]:
-            sd = (row[f"{f}__v"] * row[f"{f}__c"] / row["_n"]) ** 0.5
+            sd = (row[f"{f}__v"] * (row[f"{f}__c"] / row["_n"] if filled else 1.0)) ** 0.5
             stats[f] = (row[f"{f}__m"], sd)
     return stats
 

@@ -20,14 +20,18 @@ HASH_BUCKET_BITS = 16
 
 
 def chronological_split(
-    df: DataFrame, keys: Sequence[str], time_col: str, test_share: float = 0.2
+    df: DataFrame, keys: Sequence[str], time_col: str, test_share: float = 0.2, by_time: bool = False
 ) -> DataFrame:
-    """Adds ``split``: the last ``ceil(test_share * n)`` rows of each key are 'test'."""
-    w = Window.partitionBy(*keys)
-    pos = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(time_col)))
-    n = F.count(F.lit(1)).over(w)
+    """Adds ``split``: the last ``ceil(test_share * n)`` rows of each key are 'test'.
+
+    With ``by_time``, n counts different times, so that repeated rows neither
+    move the boundary nor fall on both sides of it.
+    """
+    ordered = Window.partitionBy(*keys).orderBy(F.col(time_col))
+    df = df.withColumn("_pos", (F.dense_rank() if by_time else F.row_number()).over(ordered))
+    pos, n = F.col("_pos"), F.max("_pos").over(Window.partitionBy(*keys))
     n_test = F.ceil(F.lit(test_share) * n)
-    return df.withColumn("split", F.when(pos > n - n_test, F.lit("test")).otherwise(F.lit("train")))
+    return df.withColumn("split", F.when(pos > n - n_test, F.lit("test")).otherwise(F.lit("train"))).drop("_pos")
 
 
 def shuffled_split(

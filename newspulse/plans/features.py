@@ -345,7 +345,7 @@ FROM ind WINDOW a AS ()"""
 
 def split_feature_rows(spark: SparkSession, data_dir: str, window: NewsWindow, test_share: float = 0.2) -> DataFrame:
     """Unscaled feature rows with the per-market chronological split."""
-    return split_by_time(unscaled_feature_rows(spark, data_dir, window), MARKET_KEYS, "bar_time", test_share)
+    return split_by_time(unscaled_feature_rows(spark, data_dir, window), MARKET_KEYS, "bar_time", test_share, by_time=True)
 
 
 def train_fitted_scaling(
@@ -353,14 +353,14 @@ def train_fitted_scaling(
 ) -> DataFrame:
     """Mean filling and scaling fitted on training rows only, applied to every row."""
     rows = split_feature_rows(spark, data_dir, NewsWindow(as_of, hours))
-    stats = fit_scaling(rows, NUMERIC_FEATURES, where=F.col("split") == "train")
+    stats = fit_scaling(rows, NUMERIC_FEATURES, where=F.col("split") == "train", filled=False)
     kept = [f for f in ("avg_tone", "event_count", "volume_adi", "momentum_rsi", "trend_macd") if f in stats]
     return apply_scaling(rows, stats).select("country", "symbol", "bar_time", "split", *kept)
 
 
 def _sql_train_scaled(f: str) -> str:
     t = f"(CASE WHEN split = 'train' THEN {f} END)"
-    sd = f"sqrt(var_pop({t}) OVER () * count({t}) OVER () / count(CASE WHEN split = 'train' THEN 1 END) OVER ())"
+    sd = f"sqrt(var_pop({t}) OVER ())"
     mean = f"avg({t}) OVER ()"
     return f"CASE WHEN {sd} = 0 OR {sd} IS NULL THEN 0.0 ELSE (coalesce({f}, {mean}) - {mean}) / {sd} END"
 
@@ -368,11 +368,13 @@ def _sql_train_scaled(f: str) -> str:
 TRAIN_FITTED_SCALING_SQL = (
     UNSCALED_FEATURES_WITH
     + """,
+times AS (
+  SELECT *, dense_rank() OVER (PARTITION BY country, symbol ORDER BY bar_time) AS pos FROM ind
+),
 sp AS (
-  SELECT *, CASE WHEN row_number() OVER (PARTITION BY country, symbol ORDER BY bar_time)
-                      > count(*) OVER (PARTITION BY country, symbol) - ceil(0.2 * count(*) OVER (PARTITION BY country, symbol))
+  SELECT *, CASE WHEN pos > max(pos) OVER (PARTITION BY country, symbol) - ceil(0.2 * max(pos) OVER (PARTITION BY country, symbol))
                  THEN 'test' ELSE 'train' END AS split
-  FROM ind
+  FROM times
 )
 SELECT country, symbol, bar_time, split, """
     + ", ".join(f"{_sql_train_scaled(f)} AS {f}" for f in ("avg_tone", "event_count", "volume_adi", "momentum_rsi", "trend_macd"))
@@ -417,7 +419,7 @@ def model_rows(spark: SparkSession, data_dir: str, window: NewsWindow, test_shar
 def named_model_rows(spark: SparkSession, data_dir: str, window: NewsWindow, test_share: float = 0.2):
     """:func:`model_rows` and the names of the vector's elements."""
     rows, names = named_feature_vectors(spark, data_dir, window)
-    return split_by_time(rows, MARKET_KEYS, "bar_time", test_share), names
+    return split_by_time(rows, MARKET_KEYS, "bar_time", test_share, by_time=True), names
 
 
 def multi_market_model_data(
@@ -439,10 +441,10 @@ def multi_market_model_data(
     w = Window.partitionBy(*MARKET_KEYS).orderBy(*bar_order())
     rows = rows.withColumn("_next_return", F.lead("Return", 1).over(w)).where(F.col("_next_return").isNotNull())
     rows = rows.withColumn("label_next", (F.col("_next_return") > 0).cast("int"))
-    rows = split_by_time(rows, MARKET_KEYS, "bar_time", test_share)
+    rows = split_by_time(rows, MARKET_KEYS, "bar_time", test_share, by_time=True)
     train = F.col("split") == "train"
-    stats = fit_scaling(rows, NUMERIC_FEATURES, where=train)
-    vocab = fit_calendar_vocabulary(rows.where(train))
+    stats = fit_scaling(rows, NUMERIC_FEATURES, where=train, filled=False)
+    vocab = fit_calendar_vocabulary(rows)
     feats = [f for f in NUMERIC_FEATURES if f in stats]
     out = assemble(apply_scaling(rows, stats), feats, vocab, "label_next").select(
         "country", "symbol", "bar_time", "features", "label", "split"

@@ -264,11 +264,11 @@ def quantile_return_forecast(
     window = NewsWindow(as_of, hours)
     rows = feature_vectors(spark, data_dir, window)
     w = Window.partitionBy("country", "symbol").orderBy(*bar_order())
-    rows = rows.withColumn("target", F.lead("Return", 1).over(w)).where(F.col("target").isNotNull())
+    rows = chronological_split(rows, ["country", "symbol"], "bar_time", 0.2, by_time=True)
     rows = cut_lineage(
-        chronological_split(rows, ["country", "symbol"], "bar_time", 0.2).select(
-            "country", "symbol", "bar_time", "features", "target", "split"
-        )
+        rows.withColumn("target", F.lead("Return", 1).over(w))
+        .where(F.col("target").isNotNull())
+        .select("country", "symbol", "bar_time", "features", "target", "split")
     )
     betas = fit_quantiles(rows.where(F.col("split") == "train"))
     test = rows.where(F.col("split") == "test")
