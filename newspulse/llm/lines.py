@@ -42,7 +42,7 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
 
     A key is the line stripped of ASCII white space at its ends, with A-Z in
     lower case; keys shorter than ``min_chars`` characters stay.  Adds
-    ``n_lines`` (before) and ``n_dropped``.  A null text has one empty line and
+    ``n_lines`` (before) and ``n_dropped``, in place of columns of these names.  A null text has one empty line and
     stays null; each row counts as a document, repeated rows too.
 
     Lines travel as 64-bit hashes: counts are combined before the shuffle, the
