@@ -204,4 +204,6 @@ def keep_good(docs: DataFrame) -> DataFrame:
     """
     own = docs.select(F.struct("*").alias("_own"), "text", "lang")
     measured = measure(own)
-    return judge(measured, fit_references(measured)).where("kept").select("_own.*")
+    judged = judge(measured, fit_references(measured))
+    # A filter would be pushed below the counts, which would then be computed several times.
+    return judged.select(F.explode(F.when(F.col("kept"), F.array("_own"))).alias("_own")).select("_own.*")
