@@ -12,7 +12,7 @@ from newspulse.operators.events import market_countries
 from newspulse.params import DEFAULT_AS_OF, DEFAULT_HOURS, NewsWindow
 from newspulse.plans.embeddings import ENRICHED_COLUMNS, default_store, enrich
 from newspulse.plans.news import joined_market_news
-from newspulse.session import shared_dir
+from newspulse.session import stable_dir
 from newspulse.sources import tables
 from newspulse.sources.cache import StageCache
 
@@ -46,9 +46,9 @@ def refresh_news_caches(
     """
     now = now or datetime.now(timezone.utc).replace(tzinfo=None)
     window = NewsWindow(as_of, hours)
-    cache = StageCache(spark, cache_root or f"{shared_dir(spark)}/newspulse/cache")
+    cache = StageCache(spark, cache_root or f"{stable_dir(spark)}/cache")
     countries = sorted(r["country"] for r in market_countries(tables.market_map(spark, data_dir)).collect())
-    key = window.key()
+    key = f"{data_dir.rstrip('/')}|{window.key()}"
     enriched_hit = cache.fresh("enriched", key, countries, now) if use_cache else {}
     need_enrich = [c for c in countries if c not in enriched_hit]
     joined_hit = cache.fresh("joined", key, need_enrich, now) if use_cache else {}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from newspulse.operators.embeddings import (
     DEFAULT_MODEL,
+    EMBED_SCHEMA,
     Embedder,
     HashingEmbedder,
     RetryPolicy,
@@ -17,13 +18,17 @@ from newspulse.operators.embeddings import (
 )
 from newspulse.params import DEFAULT_AS_OF, DEFAULT_HOURS, NewsWindow
 from newspulse.plans.text import JOINED_KEY, summarised_market_news
-from newspulse.session import cut_lineage, run_dir, shared_dir
+from newspulse.session import cut_lineage, run_dir, stable_dir
 from newspulse.sources.embedding_store import EmbeddingStore
 
 
 def default_store(spark: SparkSession) -> EmbeddingStore:
     """The session's persistent store, so a later run resumes where an earlier one stopped."""
-    return EmbeddingStore(spark, f"{shared_dir(spark)}/newspulse/embedding_store")
+    return EmbeddingStore(spark, f"{stable_dir(spark)}/embedding_store")
+
+
+# Vectors are stored after about this many texts.
+TEXTS_PER_COMMIT = 50_000
 
 
 def _now() -> datetime:
@@ -48,18 +53,26 @@ def embed_pending(
     embedder: Embedder | None = None,
     policy: RetryPolicy | None = None,
     now: datetime | None = None,
+    texts_per_commit: int = TEXTS_PER_COMMIT,
 ) -> DataFrame:
     """Embed the texts not yet stored and commit the successful vectors.
 
-    Returns this run's results (text_hash, model, status, attempts,
-    embedding).  They are checkpointed before the commit, so provider calls
-    are never repeated by a second use of the plan.
+    Texts are dealt by hash into parts of about ``texts_per_commit``, and each
+    part's vectors are stored before the next part starts, so a run that is
+    stopped loses one part at most.  Returns this run's results (text_hash,
+    model, status, attempts, embedding), which are written before the commit:
+    a second use of them never repeats provider calls.
     """
     emb = embedder or HashingEmbedder()
-    pend = pending_texts(texts, store.keys(emb.model), emb.model)
-    results = cut_lineage(embed_texts(pend, emb, policy))
-    store.append(results.where(F.col("status") == "ok"), now or _now())
-    return results
+    pend = cut_lineage(pending_texts(texts, store.keys(emb.model), emb.model))
+    parts = pend.count() // texts_per_commit + 1
+    path = run_dir(store.spark, "embedding_results")
+    for part in range(parts):
+        some = pend.where(F.pmod(F.xxhash64("text_hash"), F.lit(parts)) == part)
+        embed_texts(some, emb, policy).write.parquet(f"{path}/{part}")
+        done = store.spark.read.schema(EMBED_SCHEMA).parquet(f"{path}/{part}")
+        store.append(done.where(F.col("status") == "ok"), now or _now())
+    return store.spark.read.schema(EMBED_SCHEMA).parquet(*(f"{path}/{part}" for part in range(parts)))
 
 
 def summary_texts(spark: SparkSession, data_dir: str, window: NewsWindow) -> DataFrame:

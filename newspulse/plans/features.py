@@ -26,7 +26,7 @@ from newspulse.operators.splits import chronological_split as split_by_time
 from newspulse.params import DEFAULT_AS_OF, DEFAULT_HOURS, NewsWindow
 from newspulse.plans import sqlparts as sp
 from newspulse.plans.markets import MARKET_HOURS_WITH, MARKET_KEYS, market_hour_rows
-from newspulse.plans.news import HOURLY_ROLLUP_SELECT, joined_market_news
+from newspulse.plans.news import HOURLY_ROLLUP_SELECT, ROLLUP_COLUMNS, joined_market_news
 from newspulse.session import balanced, run_dir
 from newspulse.sources import tables
 
@@ -107,7 +107,7 @@ SELECT symbol, hour, volume_adi, momentum_rsi, trend_macd FROM ind"""
 
 def market_news_series(spark: SparkSession, data_dir: str, window: NewsWindow) -> DataFrame:
     """Hourly news per country from the joined market news (article fan-out rows all count)."""
-    return hourly_rollup(joined_market_news(spark, data_dir, window))
+    return hourly_rollup(joined_market_news(spark, data_dir, window, ROLLUP_COLUMNS, ("GKGRECORDID",)))
 
 
 def market_series(spark: SparkSession, data_dir: str, window: NewsWindow) -> tuple[DataFrame, DataFrame, DataFrame]:

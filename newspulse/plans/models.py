@@ -15,13 +15,13 @@ from newspulse.ml.models import (
     DEFAULT_MODEL,
     DEFAULT_SEED,
     MODEL_NAMES,
-    as_vectors,
     best_epoch_flags,
     fit_direction_model,
     fit_network,
-    network_estimator,
     score,
+    validation_rows,
 )
+from newspulse.ml.network import trained_epochs
 from newspulse.params import DEFAULT_AS_OF, DEFAULT_HOURS, NewsWindow
 from newspulse.operators.splits import chronological_split
 from newspulse.plans.features import feature_vectors, model_rows, named_model_rows
@@ -155,9 +155,7 @@ def best_epoch_checkpoint(
 ) -> DataFrame:
     """Validation accuracy per epoch of the network; the earliest strictly best epoch is saved and flagged."""
     rows = split_model_rows(spark, data_dir, NewsWindow(as_of, hours))
-    train = as_vectors(rows.where(F.col("split") == "train"))
-    width = len(train.select("features").first()["features"])
-    model, history = fit_network(train, width, seed=seed)
+    model, history = fit_network(rows.where(F.col("split") == "train"), seed=seed)
     model.write().save(model_dir or run_dir(spark, "network"))
     schema = StructType(
         [StructField("epoch", IntegerType()), StructField("val_accuracy", DoubleType()), StructField("is_best", BooleanType())]
@@ -200,35 +198,27 @@ def tune_network(
 
     Each trial trains in stages up to the checkpoints of ``TUNE_CHECKPOINTS``
     and is pruned when its validation accuracy at a checkpoint is below the
-    median of earlier trials at that checkpoint.  Spark's network has no
-    dropout; the sampled rate is recorded with the trial.
+    median of earlier trials at that checkpoint.
     """
     rows = split_model_rows(spark, data_dir, NewsWindow(as_of, hours))
     train = rows.where(F.col("split") == "train")
-    from newspulse.operators.splits import chronological_split
-
-    held = cut_lineage(chronological_split(as_vectors(train), ["country", "symbol"], "bar_time", 0.2))
-    fit_rows, val_rows = held.where(F.col("split") == "train"), held.where(F.col("split") == "test")
-    width = len(held.select("features").first()["features"])
+    fit_rows, val_rows = validation_rows(train)
+    width = len(fit_rows.select("features").first()["features"])
     seen: dict[int, list[float]] = {c: [] for c in TUNE_CHECKPOINTS}
     results = []
     for cfg in sample_configs(trials, seed):
-        weights, done, acc, pruned = None, 0, 0.0, False
-        for cp in TUNE_CHECKPOINTS:
-            est = network_estimator(width, [cfg["width"]] * cfg["depth"], seed=seed, max_iter=cp - done, step=cfg["learning_rate"])
-            if weights is not None:
-                est.setInitialWeights(weights)
-            m = est.fit(fit_rows)
-            weights, done = m.weights, cp
-            acc = float(
-                m.transform(val_rows).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0
-            )
-            prior = sorted(seen[cp])
-            seen[cp].append(acc)
-            if prior and acc < prior[len(prior) // 2] and cp != TUNE_CHECKPOINTS[-1]:
+        layers = [width, *[cfg["width"]] * cfg["depth"], 2]
+        trained = trained_epochs(fit_rows, val_rows, layers, cfg["learning_rate"], cfg["dropout"], seed)
+        pruned = False
+        for epoch, (_, acc) in zip(range(1, TUNE_CHECKPOINTS[-1] + 1), trained):
+            if epoch not in TUNE_CHECKPOINTS:
+                continue
+            prior = sorted(seen[epoch])
+            seen[epoch].append(acc)
+            if prior and acc < prior[len(prior) // 2] and epoch != TUNE_CHECKPOINTS[-1]:
                 pruned = True
                 break
-        results.append((cfg["trial"], cfg["width"], cfg["depth"], float(cfg["dropout"]), float(cfg["learning_rate"]), done, acc, pruned))
+        results.append((cfg["trial"], cfg["width"], cfg["depth"], float(cfg["dropout"]), float(cfg["learning_rate"]), epoch, acc, pruned))
     finished = [r for r in results if not r[7]]
     best = max(finished, key=lambda r: (r[6], -r[0]))[0] if finished else None
     schema = StructType(

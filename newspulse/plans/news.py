@@ -100,17 +100,23 @@ ARTICLE_JOIN_COLUMNS = (
 )
 
 
-def joined_market_news(spark: SparkSession, data_dir: str, window: NewsWindow) -> DataFrame:
-    """Newest event per (country, URL) left-joined to its window article records."""
+def joined_market_news(
+    spark: SparkSession, data_dir: str, window: NewsWindow, event_columns=None, article_columns=ARTICLE_JOIN_COLUMNS
+) -> DataFrame:
+    """Newest event per (country, URL) left-joined to its window article records.
+
+    ``event_columns`` names the event columns needed besides ids, time, URL
+    and geo codes (None: all), so that the scan and the shuffles carry no more.
+    """
     arts = window_articles(tables.article_knowledge(spark, data_dir), window)
-    return join_articles(latest_events(spark, data_dir, window), arts, ARTICLE_JOIN_COLUMNS)
+    return join_articles(latest_events(spark, data_dir, window, event_columns), arts, article_columns)
 
 
 def join_article_knowledge(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, hours: int = DEFAULT_HOURS
 ) -> DataFrame:
     """Deduplicated market events left-joined to their article records by URL."""
-    return joined_market_news(spark, data_dir, NewsWindow(as_of, hours)).select(
+    return joined_market_news(spark, data_dir, NewsWindow(as_of, hours), event_columns=()).select(
         "country", "GlobalEventID", "SOURCEURL", "GKGRECORDID", "GKG_DATE", "SourceCommonName"
     )
 
@@ -126,7 +132,7 @@ def article_fanout_by_url(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, hours: int = DEFAULT_HOURS
 ) -> DataFrame:
     """Per (country, URL) with two or more article records: how many and their time span."""
-    j = joined_market_news(spark, data_dir, NewsWindow(as_of, hours))
+    j = joined_market_news(spark, data_dir, NewsWindow(as_of, hours), event_columns=())
     return (
         j.where(F.col("GKGRECORDID").isNotNull())
         .groupBy("country", "SOURCEURL")

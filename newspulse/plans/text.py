@@ -289,7 +289,7 @@ def top_themes_by_country_day(
     Themes are counted once per joined row, aggregated partially before the
     shuffle, and the per-group limit is applied with a ranked window.
     """
-    j = joined_market_news(spark, data_dir, NewsWindow(as_of, hours)).where(F.col("GKGRECORDID").isNotNull())
+    j = joined_market_news(spark, data_dir, NewsWindow(as_of, hours), event_columns=()).where(F.col("GKGRECORDID").isNotNull())
     themed = j.select(
         "country",
         compact_day(F.col("DATEADDED")).alias("day"),

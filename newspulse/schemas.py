@@ -88,6 +88,9 @@ REQUIRED_SUMMARY_COLUMNS = (
     "QuadClass",
     "GoldsteinScale",
     "AvgTone",
+    "NumMentions",
+    "NumSources",
+    "NumArticles",
     "SOURCEURL",
     "V2Persons",
     "V2Organizations",

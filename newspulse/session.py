@@ -23,6 +23,15 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def stable_dir(spark: SparkSession) -> str:
+    """Folder for stores and caches that later sessions read again.
+
+    Spark makes a new sub-folder for each session under the checkpoint folder
+    that the cluster names; this one lies beside them.
+    """
+    return f"{shared_dir(spark).rpartition('/')[0]}/newspulse"
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared directory."""
     return f"{shared_dir(spark)}/newspulse/{job}/{uuid.uuid4().hex}"

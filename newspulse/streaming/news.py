@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 from newspulse.functions.timecodes import compact_hour
 from newspulse.operators.events import COPY_TIE_BREAK, in_window, match_countries, nan_to_null
 from newspulse.params import NewsWindow
-from newspulse.schemas import NEWS_EVENTS
+from newspulse.schemas import GEO_COLUMNS, NEWS_EVENTS
 from newspulse.streaming.tables import read_table, upsert_partitions
 
 HOURLY_SCHEMA = StructType(
@@ -57,12 +57,15 @@ def _run(writer, checkpoint_dir: str) -> None:
 def hourly_counts(events: DataFrame, countries: DataFrame) -> DataFrame:
     """Per country and hour: distinct events, summed mentions, mean tone (stream or batch).
 
-    Repeated event ids count once: the stream keeps the first copy it sees
-    (a state store keyed by event id), and the aggregation state per
-    (country, hour) lets late rows update their own hour.
+    Repeated event ids count once in each country they match: the stream keeps
+    the first matching copy it sees (a state store keyed by country and event
+    id), and the aggregation state per (country, hour) lets late rows update
+    their own hour.
     """
-    once = events.dropDuplicates(["GlobalEventID"])
-    matched = match_countries(once, countries)
+    return _hour_sums(match_countries(events, countries).dropDuplicates(["country", "GlobalEventID"]))
+
+
+def _hour_sums(matched: DataFrame) -> DataFrame:
     return matched.groupBy("country", compact_hour(F.col("DATEADDED")).alias("hour")).agg(
         F.count(F.lit(1)).alias("event_count"),
         F.coalesce(F.sum("NumMentions"), F.lit(0).cast("long")).alias("total_mentions"),
@@ -75,6 +78,11 @@ def _replace_hours(stored: DataFrame, change: DataFrame) -> DataFrame:
     return keep.unionByName(change)
 
 
+def _hours_with_events(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The stored rollup; hours that have lost all their events are kept with a count of 0."""
+    return read_table(spark, target_dir, HOURLY_SCHEMA).where("event_count > 0")
+
+
 def run_hourly_rollup(
     spark: SparkSession, source_dir: str, countries: DataFrame, target_dir: str, checkpoint_dir: str
 ) -> DataFrame:
@@ -86,7 +94,7 @@ def run_hourly_rollup(
 
     stream = hourly_counts(event_stream(spark, source_dir), countries)
     _run(stream.writeStream.outputMode("update").foreachBatch(merge), checkpoint_dir)
-    return read_table(spark, target_dir, HOURLY_SCHEMA)
+    return _hours_with_events(spark, target_dir)
 
 
 def _newest_first():
@@ -139,22 +147,27 @@ def backfill_hours(
 ) -> DataFrame:
     """Recompute the hours touched by rows loaded in ``[first_day, last_day]`` from all rows.
 
-    Only those hours are replaced; running it twice gives the same table.
+    Only those hours are replaced, and an hour without events goes; running it
+    twice gives the same table.  Only events with a copy in an affected hour
+    are sorted to find their first copy.
     """
-    loaded = events.where(F.col("ingest_date").between(F.lit(first_day), F.lit(last_day)))
-    affected = (
-        match_countries(loaded, countries)
-        .select("country", compact_hour(F.col("DATEADDED")).alias("hour"))
-        .distinct()
-    )
-    w = Window.partitionBy("GlobalEventID").orderBy(
+    used = ["GlobalEventID", "DATEADDED", "ingest_date", *GEO_COLUMNS, *COPY_TIE_BREAK]
+    matched = match_countries(events.select(*dict.fromkeys(used)), countries).withColumn("hour", compact_hour(F.col("DATEADDED")))
+    loaded = matched.where(F.col("ingest_date").between(F.lit(first_day), F.lit(last_day)))
+    affected = loaded.select("country", "hour").distinct().checkpoint()
+    ids = matched.join(affected, ["country", "hour"], "left_semi").select("country", "GlobalEventID").distinct()
+    w = Window.partitionBy("country", "GlobalEventID").orderBy(
         F.col("ingest_date").asc_nulls_last(), *[F.col(c).desc_nulls_last() for c in COPY_TIE_BREAK]
     )
-    first_copy = events.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
-    recomputed = hourly_counts(first_copy, countries).join(affected, ["country", "hour"], "left_semi")
-    change = recomputed.withColumn("day", F.to_date("hour"))
+    copies = matched.join(ids, ["country", "GlobalEventID"], "left_semi").drop("hour")
+    first_copy = copies.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+    change = (
+        affected.join(_hour_sums(first_copy), ["country", "hour"], "left")
+        .fillna(0, ["event_count", "total_mentions"])
+        .withColumn("day", F.to_date("hour"))
+    )
     upsert_partitions(spark, target_dir, HOURLY_SCHEMA, change, ["country", "day"], _replace_hours)
-    return read_table(spark, target_dir, HOURLY_SCHEMA)
+    return _hours_with_events(spark, target_dir)
 
 
 def merge_hours(spark: SparkSession, target_dir: str, source: DataFrame, schema: StructType) -> DataFrame:
@@ -176,10 +189,11 @@ def run_enrich_stream(
 ) -> DataFrame:
     """Enrich and embed market news per micro-batch; each new text is embedded once.
 
+    Of a batch's events with one country and URL only the newest is enriched.
     Rows are written per batch into ``target_dir`` partitioned by country and
     batch, so a replayed batch overwrites its own output.
     """
-    from newspulse.operators.events import join_articles, market_countries, window_articles
+    from newspulse.operators.events import join_articles, latest_per_key, market_countries, window_articles
     from newspulse.plans.embeddings import ENRICHED_COLUMNS, enrich
     from newspulse.plans.news import ARTICLE_JOIN_COLUMNS
 
@@ -188,7 +202,7 @@ def run_enrich_stream(
     countries = market_countries(market_map)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        m = match_countries(batch.where(in_window("DATEADDED", win)), countries)
+        m = latest_per_key(match_countries(batch.where(in_window("DATEADDED", win)), countries), ["country", "SOURCEURL"])
         enriched = enrich(join_articles(m, arts, ARTICLE_JOIN_COLUMNS), store).select(*ENRICHED_COLUMNS)
         (
             enriched.withColumn("batch", F.lit(batch_id))

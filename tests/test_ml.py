@@ -35,7 +35,7 @@ def planted(spark, n=400, seed=0):
     return df.withColumn("bar_time", F.timestamp_seconds(F.col("t") * 3600).cast("timestamp_ntz"))
 
 
-@pytest.mark.parametrize("name", ["logistic_regression", "random_forest", "boosted_trees"])
+@pytest.mark.parametrize("name", ["logistic_regression", "random_forest", "boosted_trees", "neural_network"])
 def test_models_learn_a_planted_signal(spark, name):
     df = planted(spark)
     train, test = df.where("t < 300"), df.where("t >= 300")
@@ -44,6 +44,30 @@ def test_models_learn_a_planted_signal(spark, name):
     assert acc > 0.75
 
 
+def test_network_gradient_rate_and_scoring(spark):
+    from newspulse.ml import network
+
+    layers, rng = [3, 4, 5, 2], np.random.default_rng(1)
+    weights = network.initial_weights(layers, 1)
+    x, label = rng.normal(size=(6, 3)), np.array([0, 1, 1, 0, 1, 0])
+    masks = [np.array([2.0, 0, 2, 2]) * np.ones((6, 1)), np.ones((6, 5))]
+    loss = lambda w: -np.log(network._forward(w, layers, x, masks)[-1][np.arange(6), label]).mean()
+    steps = 1e-6 * np.eye(len(weights))
+    slopes = [(loss(weights + s) - loss(weights - s)) / 2e-6 for s in steps]
+    assert network._gradient(weights, layers, x, label, masks) == pytest.approx(np.array(slopes), abs=1e-7)
+
+    rows = planted(spark, 64).checkpoint()
+    after = lambda rate: next(network.trained_epochs(rows, rows, layers, rate, 0.2, 1))[0]
+    assert (after(1e-3) == after(1e-3)).all() and not np.allclose(after(1e-3), after(1e-2))
+
+    table = spark.createDataFrame([(v.tolist(),) for v in x], "features array<double>")
+    model = network.spark_model(spark, weights, layers)
+    from newspulse.ml.models import as_vectors
+
+    got = [r["probability"].toArray() for r in model.transform(as_vectors(table)).collect()]
+    assert np.array(got) == pytest.approx(network._forward(weights, layers, x)[-1])
+
+
 def test_unknown_model_name_fails(spark):
     with pytest.raises(ValueError, match="nope"):
         fit_direction_model("nope", planted(spark, 10))

@@ -52,3 +52,10 @@ def test_rollup_aggregates_before_the_shuffle(spark, sf001):
     lines = [line.strip() for line in p.splitlines()]
     aggs = [i for i, line in enumerate(lines) if "HashAggregate" in line and "partial_" in line]
     assert aggs, "no partial aggregation"
+
+
+def test_article_join_reads_only_needed_event_columns(spark, sf001):
+    from newspulse.plans.news import join_article_knowledge
+
+    plan = join_article_knowledge(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "GlobalEventID" in plan and "NumMentions" not in plan and "EventRootCode" not in plan and "V2Themes" not in plan

@@ -142,3 +142,51 @@ def test_cache_refresh_checks_enriched_first(spark, sf001, tmp_path):
         assert acts[("joined", c)] == (False, "skipped")
     off = refresh_news_caches(spark, sf001, now=t0 + timedelta(days=6), use_cache=False, cache_root=root).collect()
     assert all(r["action"] == "recomputed" for r in off)
+
+
+def news_rows(spark, rows):
+    """Event rows made up for the test: id, time, country, load day."""
+    from newspulse.schemas import NEWS_EVENTS
+
+    base = {f: None for f in NEWS_EVENTS.fieldNames()}
+    full = [dict(base, GlobalEventID=i, DATEADDED=t, ActionGeo_CountryCode=c, NumMentions=1, ingest_date=d) for i, t, c, d in rows]
+    return spark.createDataFrame([tuple(r.values()) for r in full], NEWS_EVENTS)
+
+
+def test_copies_match_countries_on_their_own_and_backfill_empties_hours(spark, tmp_path):
+    from newspulse.streaming.news import backfill_hours, run_hourly_rollup
+
+    early, late = date(2024, 1, 5), date(2024, 1, 6)
+    events = [(1, 20240105101500, "XX", early), (1, 20240105101500, "TH", early), (2, 20240105111500, "TH", late), (2, 20240105111500, "TH", late)]
+    landing, target = str(tmp_path / "landing"), str(tmp_path / "table")
+    news_rows(spark, events).write.partitionBy("ingest_date").parquet(landing)
+    countries = spark.createDataFrame([("TH",)], "country string")
+    hours = lambda table: {r["hour"].hour: r["event_count"] for r in table.collect()}
+    assert hours(run_hourly_rollup(spark, landing, countries, target, str(tmp_path / "progress"))) == {10: 1, 11: 1}
+    # An earlier load of event 2, found later, puts it at noon.
+    corrected = news_rows(spark, [*events, (2, 20240105121500, "TH", early)])
+    for _ in range(2):
+        assert hours(backfill_hours(spark, corrected, countries, target, early, late)) == {10: 1, 12: 1}
+
+
+def test_stopped_embedding_run_resumes_with_the_rest(spark, tmp_path, monkeypatch):
+    from newspulse.plans.embeddings import embed_pending
+
+    texts = spark.createDataFrame([(f"text {i}",) for i in range(40)], "combined string")
+    store, append = EmbeddingStore(spark, str(tmp_path / "store")), EmbeddingStore.append
+    commits = []
+
+    def stop_at_third(self, batch, now):
+        if len(commits) == 2:
+            raise RuntimeError("stopped")
+        commits.append(append(self, batch, now))
+
+    monkeypatch.setattr(EmbeddingStore, "append", stop_at_third)
+    try:
+        embed_pending(texts, store, HashingEmbedder(dim=4), texts_per_commit=10)
+    except RuntimeError:
+        pass
+    monkeypatch.undo()
+    assert 0 < sum(commits) < 40
+    again = embed_pending(texts, EmbeddingStore(spark, str(tmp_path / "store")), HashingEmbedder(dim=4), texts_per_commit=10)
+    assert again.count() == 40 - sum(commits) and store.read().count() == 40
