@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newspulse.llm.common import let, words
+from newspulse.session import run_dir
 
 SYMBOLS = "[#*$%&|<>]"
 
@@ -199,11 +200,12 @@ def judge(
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text passes, with their own columns.
 
-    The references are fitted to all of ``docs`` first, so its texts are read
-    twice; nothing is shuffled.
+    The references are fitted to all of ``docs`` before the first verdict.  So
+    the rows are written with their counts as Parquet, of which the fit reads
+    the counts alone, and each text is measured once; nothing is shuffled.
     """
+    folder = run_dir(docs.sparkSession, "quality")
     own = docs.select(F.struct("*").alias("_own"), "text", "lang")
-    measured = measure(own)
-    judged = judge(measured, fit_references(measured))
-    # A filter would be pushed below the counts, which would then be computed several times.
-    return judged.select(F.explode(F.when(F.col("kept"), F.array("_own"))).alias("_own")).select("_own.*")
+    measure(own).drop("text").write.parquet(folder)
+    measured = docs.sparkSession.read.parquet(folder)
+    return judge(measured, fit_references(measured)).where("kept").select("_own.*")
