@@ -422,6 +422,27 @@ def named_model_rows(spark: SparkSession, data_dir: str, window: NewsWindow, tes
     return split_by_time(rows, MARKET_KEYS, "bar_time", test_share, by_time=True), names
 
 
+def next_hour_model_rows(
+    spark: SparkSession, data_dir: str, window: NewsWindow, test_share: float = 0.2
+) -> tuple[DataFrame, list[str]]:
+    """Vectors labelled with the direction of the market's next row, and the names of their elements.
+
+    The split is chronological per market on these rows, and the scaling
+    statistics come from its training rows only.
+    """
+    rows = unscaled_feature_rows(spark, data_dir, window)
+    w = Window.partitionBy(*MARKET_KEYS).orderBy(*bar_order())
+    rows = rows.withColumn("_next_return", F.lead("Return", 1).over(w)).where(F.col("_next_return").isNotNull())
+    rows = rows.withColumn("label_next", (F.col("_next_return") > 0).cast("int"))
+    rows = split_by_time(rows, MARKET_KEYS, "bar_time", test_share, by_time=True)
+    train = F.col("split") == "train"
+    stats = fit_scaling(rows, NUMERIC_FEATURES, where=train, filled=False)
+    vocab = fit_calendar_vocabulary(rows)
+    feats = [f for f in NUMERIC_FEATURES if f in stats]
+    names = feats + [name for _, name, _ in vocab]
+    return assemble(apply_scaling(rows, stats), feats, vocab, "label_next"), names
+
+
 def multi_market_model_data(
     spark: SparkSession,
     data_dir: str,
@@ -436,19 +457,8 @@ def multi_market_model_data(
     Split: chronological per market on these rows.  Scaling statistics come
     from training rows only.
     """
-    window = NewsWindow(as_of, hours)
-    rows = unscaled_feature_rows(spark, data_dir, window)
-    w = Window.partitionBy(*MARKET_KEYS).orderBy(*bar_order())
-    rows = rows.withColumn("_next_return", F.lead("Return", 1).over(w)).where(F.col("_next_return").isNotNull())
-    rows = rows.withColumn("label_next", (F.col("_next_return") > 0).cast("int"))
-    rows = split_by_time(rows, MARKET_KEYS, "bar_time", test_share, by_time=True)
-    train = F.col("split") == "train"
-    stats = fit_scaling(rows, NUMERIC_FEATURES, where=train, filled=False)
-    vocab = fit_calendar_vocabulary(rows)
-    feats = [f for f in NUMERIC_FEATURES if f in stats]
-    out = assemble(apply_scaling(rows, stats), feats, vocab, "label_next").select(
-        "country", "symbol", "bar_time", "features", "label", "split"
-    )
+    rows, _ = next_hour_model_rows(spark, data_dir, NewsWindow(as_of, hours), test_share)
+    out = rows.select("country", "symbol", "bar_time", "features", "label", "split")
     path = out_dir or run_dir(spark, "model_data")
     balanced(out, "split").write.mode("errorifexists").partitionBy("split").parquet(path)
     return spark.read.parquet(path).select("country", "symbol", "bar_time", "features", "label", "split")

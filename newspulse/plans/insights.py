@@ -1,7 +1,8 @@
-"""Analyst jobs: themes that move an index, news close to an interest, forecasts of the next bar."""
+"""Analyst jobs: themes that move an index, news close to an interest, forecasts and what they gain from news."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from newspulse.functions.entities import clean_names
 from newspulse.functions.timecodes import compact_hour
+from newspulse.ml.metrics import classification_metrics
 from newspulse.ml.models import DEFAULT_MODEL, DEFAULT_SEED, fit_direction_model, score
 from newspulse.operators.embeddings import DEFAULT_MODEL as EMBEDDING_MODEL
 from newspulse.operators.embeddings import Embedder, HashingEmbedder, text_hash
@@ -16,13 +18,15 @@ from newspulse.operators.features import NUMERIC_FEATURES, apply_scaling, fit_sc
 from newspulse.params import DEFAULT_AS_OF, DEFAULT_HOURS, NewsWindow
 from newspulse.plans import sqlparts as sp
 from newspulse.plans.embeddings import default_store, embed_pending, summary_texts
-from newspulse.plans.features import assemble, bar_order, unscaled_feature_rows
+from newspulse.plans.features import assemble, bar_order, next_hour_model_rows, unscaled_feature_rows
 from newspulse.plans.markets import MARKET_HOUR_DIRECTION_SQL, MARKET_KEYS, market_hour_rows
 from newspulse.plans.news import joined_market_news
 from newspulse.session import cut_lineage
 from newspulse.sources.embedding_store import EmbeddingStore
 
 DEFAULT_INTEREST = "Economic growth and technology sector in Thailand"
+PRICE_FEATURES = ("volume_adi", "momentum_rsi", "trend_macd")
+NEWS_FEATURES = tuple(f for f in NUMERIC_FEATURES if f not in PRICE_FEATURES)
 # A rest of squares below this share of a market's whole is rounding, not variance.
 ROUNDING = 1e-13
 
@@ -194,3 +198,36 @@ def forecast_next_hour(
     return score(model, ready.where(~labelled)).select(
         *MARKET_KEYS, "bar_time", F.lit(n).cast("long").alias("training_rows"), "probability", "prediction"
     )
+
+
+def news_feature_ablation(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, hours: int = DEFAULT_HOURS, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Held-out accuracy and AUC of forecasts from prices, from news, from both, and with the calendar.
+
+    One logistic model for each set of features, fitted on the training rows of
+    all markets.  ``auc_gain`` is the AUC less that of prices alone, per market
+    and, under a null country and symbol, for all markets together.
+    """
+    rows, names = next_hour_model_rows(spark, data_dir, NewsWindow(as_of, hours))
+    rows = cut_lineage(rows.select(*MARKET_KEYS, "features", "label", "split"))
+    sets = {"prices": PRICE_FEATURES, "news": NEWS_FEATURES, "prices_news": PRICE_FEATURES + NEWS_FEATURES, "all": tuple(names)}
+
+    def predicted(name: str) -> DataFrame:
+        chosen = [F.get("features", F.lit(i)) for i, n in enumerate(names) if n in sets[name]]
+        some = rows.withColumn("features", F.array(*(chosen or [F.lit(0.0)])))
+        model = fit_direction_model("logistic_regression", some.where("split = 'train'"), seed)
+        tested = score(model, some.where("split = 'test'"))
+        return tested.select(F.lit(name).alias("feature_set"), *MARKET_KEYS, "label", "probability", "prediction")
+
+    # The fits are independent, so Spark runs their jobs side by side.
+    with ThreadPoolExecutor(len(sets)) as pool:
+        tests = list(pool.map(predicted, sets))
+    tested = tests[0]
+    for other in tests[1:]:
+        tested = tested.unionByName(other)
+    tested = cut_lineage(tested)
+    together = tested.withColumns({k: F.lit(None).cast("string") for k in MARKET_KEYS})
+    found = classification_metrics(tested.unionByName(together), ["feature_set", *MARKET_KEYS], score="probability", pooled=False)
+    prices = F.max(F.when(F.col("feature_set") == "prices", F.col("roc_auc"))).over(Window.partitionBy(*MARKET_KEYS))
+    return found.select("feature_set", *MARKET_KEYS, "n", "accuracy", "roc_auc", (F.col("roc_auc") - prices).alias("auc_gain"))

@@ -48,3 +48,17 @@ def test_forecast_has_a_row_for_each_market_at_its_last_bar(spark, sf001):
     assert {(r.country, r.symbol): r.bar_time for r in found} == {k: t for k, (t, _) in last.items()}
     assert {r.training_rows for r in found} == {sum(n - 1 for _, n in last.values())}
     assert all(0 <= r.probability <= 1 and r.prediction == (r.probability > 0.5) for r in found)
+
+
+def test_ablation_tests_every_feature_set_on_the_same_rows(spark, sf001):
+    rows = insights.news_feature_ablation(spark, sf001).collect()
+    by_set = {}
+    for r in rows:
+        by_set.setdefault(r.feature_set, {})[r.country, r.symbol] = r
+    assert set(by_set) == {"prices", "news", "prices_news", "all"}
+    prices = by_set["prices"]
+    for found in by_set.values():
+        assert {k: r.n for k, r in found.items()} == {k: r.n for k, r in prices.items()}
+        assert found[None, None].n == sum(r.n for k, r in found.items() if k != (None, None))
+        for k, r in found.items():
+            assert r.auc_gain == (None if r.roc_auc is None else r.roc_auc - prices[k].roc_auc)
