@@ -27,7 +27,7 @@ from newspulse.params import DEFAULT_AS_OF, DEFAULT_HOURS, NewsWindow
 from newspulse.plans import sqlparts as sp
 from newspulse.plans.markets import MARKET_HOURS_WITH, MARKET_KEYS, market_hour_rows
 from newspulse.plans.news import HOURLY_ROLLUP_SELECT, ROLLUP_COLUMNS, joined_market_news
-from newspulse.session import balanced, run_dir
+from newspulse.session import balanced, cut_lineage, run_dir
 from newspulse.sources import tables
 
 log = logging.getLogger(__name__)
@@ -328,7 +328,7 @@ def impute_and_scale(
 
     A feature with no value in any row is left out.
     """
-    rows = unscaled_feature_rows(spark, data_dir, NewsWindow(as_of, hours))
+    rows = cut_lineage(unscaled_feature_rows(spark, data_dir, NewsWindow(as_of, hours)))
     stats = fit_scaling(rows, NUMERIC_FEATURES)
     return apply_scaling(rows, stats).select("country", "symbol", "bar_time", *[f for f in NUMERIC_FEATURES if f in stats])
 
@@ -352,7 +352,7 @@ def train_fitted_scaling(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, hours: int = DEFAULT_HOURS
 ) -> DataFrame:
     """Mean filling and scaling fitted on training rows only, applied to every row."""
-    rows = split_feature_rows(spark, data_dir, NewsWindow(as_of, hours))
+    rows = cut_lineage(split_feature_rows(spark, data_dir, NewsWindow(as_of, hours)))
     stats = fit_scaling(rows, NUMERIC_FEATURES, where=F.col("split") == "train", filled=False)
     kept = [f for f in ("avg_tone", "event_count", "volume_adi", "momentum_rsi", "trend_macd") if f in stats]
     return apply_scaling(rows, stats).select("country", "symbol", "bar_time", "split", *kept)
@@ -392,7 +392,7 @@ def assemble(df: DataFrame, features, vocab, label_col: str = "Target") -> DataF
 
 def named_feature_vectors(spark: SparkSession, data_dir: str, window: NewsWindow) -> tuple[DataFrame, list[str]]:
     """Scaled feature rows with assembled vectors and labels, and the vector's element names."""
-    rows = feature_rows(spark, data_dir, window)
+    rows = cut_lineage(feature_rows(spark, data_dir, window))
     vocab = fit_calendar_vocabulary(rows)
     return assemble(rows, NUMERIC_FEATURES, vocab), list(NUMERIC_FEATURES) + [name for _, name, _ in vocab]
 
@@ -434,7 +434,7 @@ def next_hour_model_rows(
     w = Window.partitionBy(*MARKET_KEYS).orderBy(*bar_order())
     rows = rows.withColumn("_next_return", F.lead("Return", 1).over(w)).where(F.col("_next_return").isNotNull())
     rows = rows.withColumn("label_next", (F.col("_next_return") > 0).cast("int"))
-    rows = split_by_time(rows, MARKET_KEYS, "bar_time", test_share, by_time=True)
+    rows = cut_lineage(split_by_time(rows, MARKET_KEYS, "bar_time", test_share, by_time=True))
     train = F.col("split") == "train"
     stats = fit_scaling(rows, NUMERIC_FEATURES, where=train, filled=False)
     vocab = fit_calendar_vocabulary(rows)
