@@ -59,21 +59,25 @@ def _best_links(signature: np.ndarray, least: float) -> list[tuple[int, int]]:
     return links
 
 
+def _whole_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows come sorted by block; the last block of a batch waits for the next batch."""
+    rest = None
+    for frame in chain(frames, [None]):
+        if frame is None:
+            whole, rest = rest, None
+        else:
+            frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
+            if frame.empty:
+                continue
+            cut = int(np.searchsorted(frame["block"].to_numpy(), frame["block"].iloc[-1]))
+            whole, rest = frame.iloc[:cut], frame.iloc[cut:]
+        if whole is not None and not whole.empty:
+            yield whole
+
+
 def _link_blocks(least: float):
     def links(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Rows come sorted by block; the last block of a batch waits for the next batch."""
-        rest = None
-        for frame in chain(frames, [None]):
-            if frame is None:
-                whole, rest = rest, None
-            else:
-                frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
-                if frame.empty:
-                    continue
-                cut = int(np.searchsorted(frame["block"].to_numpy(), frame["block"].iloc[-1]))
-                whole, rest = frame.iloc[:cut], frame.iloc[cut:]
-            if whole is None or whole.empty:
-                continue
+        for whole in _whole_blocks(frames):
             ids, block = whole["id"].to_numpy(), whole["block"].to_numpy()
             signature = np.frombuffer(b"".join(whole["signature"]), "<u2").reshape(len(ids), -1)
             starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
@@ -100,6 +104,85 @@ def _verify(least: float):
     return verified
 
 
+def _missed_links(block: pd.DataFrame, least: float) -> list[tuple[int, int]]:
+    """Classes that a link between a searching and another row of ``block`` connects.
+
+    Pairs of different classes are checked on their shingles, the most alike
+    by estimate first, unless links found before already connect them.
+    """
+    names, own = np.unique(block["class"], return_inverse=True)
+    signature = np.frombuffer(b"".join(block["signature"]), "<u2").reshape(len(block), -1)
+    shingles = [np.frombuffer(s, "<u8") for s in block["shingles"]]
+    counts = [np.frombuffer(c, "<i4") for c in block["counts"]]
+    searching = block["searching"].to_numpy(bool)
+    others = np.flatnonzero(~searching)
+    pairs = []
+    for row in np.flatnonzero(searching):
+        near = (signature[others] == signature[row]).mean(1)
+        hit = (near >= least - MARGIN) & (own[others] != own[row])
+        pairs.append(np.c_[near[hit], np.full(hit.sum(), row), others[hit]])
+    pairs = np.concatenate(pairs) if pairs else np.empty((0, 3))
+    found = []
+    for a, b in pairs[np.argsort(-pairs[:, 0], kind="stable"), 1:].astype(int):
+        if own[a] != own[b] and similarity(shingles[a], counts[a], shingles[b], counts[b]) >= least:
+            found.append((int(names[own[a]]), int(names[own[b]])))
+            own[own == own[b]] = own[a]
+    return found
+
+
+def _search_blocks(least: float):
+    def links(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for whole in _whole_blocks(frames):
+            found = [link for _, block in whole.groupby("block") for link in _missed_links(block, least)]
+            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return links
+
+
+def _named(rows: DataFrame, names: DataFrame, column: str) -> DataFrame:
+    """``rows`` with the root that ``names`` has for ``column`` in its place, if any."""
+    names = names.select(F.col("node").alias(column), F.col("root").alias("_root"))
+    return rows.join(names, column, "left").withColumn(column, F.coalesce("_root", column)).drop("_root")
+
+
+def _join_split_classes(links: DataFrame, roots: DataFrame, nodes: DataFrame, shingles: DataFrame, least: float) -> DataFrame:
+    """``roots`` after a search for links that a failed one of ``links`` displaced.
+
+    Only classes between which a link failed can have such links.  In a group of
+    classes that failed links connect, every node outside the largest class
+    meets every node of the group, in blocks of bounded size.
+    """
+    failed = _named(_named(links, roots, "a"), roots, "b").where("a <> b")
+    groups = components(failed)
+    groups = groups.unionAll(groups.select(F.col("root").alias("node"), "root").distinct())
+    classes = _named(shingles.select("id", F.col("id").alias("class")), roots, "class")
+    members = classes.join(groups.select(F.col("node").alias("class"), F.col("root").alias("group")), "class").checkpoint()
+    sizes = members.groupBy("group", "class").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("group").agg(F.sum("n").alias("n"), F.max(F.struct("n", "class")).alias("largest"))
+    parts = lambda n: F.ceil(n / BLOCK).cast("int")
+    sizes = sizes.select("group", F.col("largest.class").alias("largest"), parts(F.col("n")).alias("all"), parts(F.col("n") - F.col("largest.n")).alias("few"))
+
+    def dealt(rows: DataFrame, searching: bool) -> DataFrame:
+        own, other = ("few", "all") if searching else ("all", "few")
+        rows = rows.withColumn("own", F.pmod(F.xxhash64("id"), F.col(own)).cast("int"))
+        rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        block = F.xxhash64("group", *(("own", "other") if searching else ("other", "own")))
+        return rows.select("id", "class", F.lit(searching).alias("searching"), block.alias("block"))
+
+    members = members.join(sizes, "group")
+    found = (
+        dealt(members.where("class <> largest"), True)
+        .unionAll(dealt(members, False))
+        .join(nodes, "id")
+        .join(shingles, "id")
+        .repartition("block")
+        .sortWithinPartitions("block")
+        .mapInPandas(_search_blocks(least), "a long, b long")
+    )
+    joined = components(found)
+    return _named(roots.unionAll(joined), joined, "root").distinct()
+
+
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest ``doc_id`` of its class, for every row.
 
@@ -117,6 +200,8 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
        similarity, never all pairs.  A large bucket is dealt out as pairs of
        blocks of bounded size, so that every two nodes still meet in a task.
     4. Each link is verified on the whole texts, and components are classes.
+    5. Where a link fails, the true link that it displaced is searched among
+       all pairs of the classes on both sides.
     """
     rows = docs.select(F.col("doc_id").alias("id"), "text")
     sketches = rows.mapInPandas(_sketch, "id long, words binary, signature binary").checkpoint()
@@ -154,7 +239,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
         .drop("id_a", "id_b")
         .mapInPandas(_verify(least), "a long, b long")
     )
-    roots = components(alike)
+    roots = _join_split_classes(links, components(alike), nodes, shingles, least)
     same_words = sketches.select("id", "words").join(
         sketches.where("words IS NOT NULL").groupBy("words").agg(F.min("id").alias("first")), "words", "left"
     )

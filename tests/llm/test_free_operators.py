@@ -54,6 +54,32 @@ def test_near_duplicates_are_found_and_others_left(spark, monkeypatch):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == sorted(set(got.values()))
 
 
+def test_varied_copies_are_classed_as_all_pairs_would(spark):
+    r, texts = random.Random(5), []
+    for group in range(6):
+        base = prose(100 + group, 300)
+        for _ in range(300):
+            copy = list(base)
+            for at in r.sample(range(300), r.randint(1, 6)):
+                copy[at] = f"new{r.randint(0, 10**9)}"
+            texts.append(" ".join(copy))
+    docs = spark.createDataFrame([(i, t, "own", 1) for i, t in enumerate(texts)], DOCS)
+    got = {r["doc_id"]: r["class_id"] for r in neardup.near_duplicates(docs).collect()}
+
+    text, shingle, _, _ = weighted_shingles(texts)
+    for first in range(0, len(texts), 300):
+        inside = (text >= first) & (text < first + 300)
+        names, column = np.unique(shingle[inside], return_inverse=True)
+        has = np.zeros((300, len(names)), np.float32)
+        has[text[inside] - first, column] = 1
+        shared = has @ has.T
+        near = shared / (has.sum(1)[:, None] + has.sum(1) - shared) >= 0.8
+        want = np.arange(300)
+        while (want != (least := np.where(near, want, 300).min(1))).any():
+            want = least
+        assert [got[first + i] for i in range(300)] == (want + first).tolist()
+
+
 @pytest.fixture(scope="module")
 def table():
     return pieces.PieceTable.read(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
