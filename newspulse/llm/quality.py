@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -114,7 +115,7 @@ def fit_references(measured: DataFrame, languages: tuple[str, ...] = tuple(COMMO
 
     One aggregation, combined before the shuffle; the result has a number per
     language and class or word, whatever the number of rows.  A language
-    without words gets no reference.
+    without words gets no reference, and one without common words none for words.
     """
     counts = F.concat(
         F.transform("_classes", lambda n, i: F.struct((-1 - i).alias("bin"), n.alias("n"))),
@@ -131,7 +132,8 @@ def fit_references(measured: DataFrame, languages: tuple[str, ...] = tuple(COMMO
             classes = [n[-1 - i] for i in range(len(CLASSES))]
             characters[lang] = [c / sum(classes) for c in classes]
             listed = [n.get(i + 1, 0) for i in range(len(VOCABULARY))]
-            common[lang] = [c / n[0] for c in (n[0] - sum(listed), *listed)]
+            if any(listed):
+                common[lang] = [c / n[0] for c in (n[0] - sum(listed), *listed)]
     return References(characters, common)
 
 
@@ -150,11 +152,22 @@ def js_distance(shares: Column, reference: list[float]) -> Column:
     return F.sqrt(F.greatest(twice / 2, F.lit(0.0)))
 
 
+def distance_without_common_words(references: References) -> float:
+    """Jensen-Shannon distance of a text without any common word from the nearest reference."""
+
+    def distance(other: float) -> float:
+        shared = other * math.log2(2 * other / (1 + other)) if other else 0.0
+        return math.sqrt((math.log2(2 / (1 + other)) + shared + 1 - other) / 2)
+
+    return min((distance(r[0]) for r in references.words.values()), default=0.0)
+
+
 def judge(
     measured: DataFrame,
     references: References,
     max_character_distance: float = 0.27,
-    max_word_distance: float = 0.45,
+    word_share: float = 0.6,
+    word_slack: float = 4.0,
     min_characters: int = 200,
     min_words: int = 50,
 ) -> DataFrame:
@@ -166,6 +179,11 @@ def judge(
     for texts shorter than the guards, which are too short to tell, and where
     no language has a reference.  ``kept`` is false if ``base_failed`` or if a
     distance is over its limit.
+
+    The limit of ``word_distance`` is a share of the distance that a text
+    without any common word has: ``word_share`` for endless texts and
+    ``word_slack / sqrt(n_words)`` more for others, as chance moves the counts
+    of a short text further, but never so much that such a text itself passes.
     """
     n = F.col("n_words")
     characters = let(
@@ -185,8 +203,9 @@ def judge(
         return let(shares, lambda s: F.array_min(F.array(*(js_distance(s, r) for r in by_language.values()))))
 
     failed = (n < 10) | (100 * F.col("n_repeat_words") > 20 * n)
+    max_word_distance = distance_without_common_words(references) * F.least(F.lit(0.98), word_share + word_slack / F.sqrt(F.greatest(n, F.lit(1))))
     near = (F.coalesce("character_distance", F.lit(0.0)) <= max_character_distance) & (
-        F.coalesce("word_distance", F.lit(0.0)) <= max_word_distance
+        F.col("word_distance").isNull() | (F.col("word_distance") <= max_word_distance)
     )
     return (
         measured.withColumn("character_distance", F.when(F.col("word_chars") >= min_characters, nearest(characters, references.characters)))

@@ -58,6 +58,16 @@ def test_quality_rejects_junk_and_keeps_prose(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == list(range(20))
 
 
+def test_quality_rejects_menus_without_common_words(spark):
+    random.seed(3)
+    rare = [f"{a}{b}{c}ing" for a in "bcdfgm" for b in "aeiou" for c in "lnrst"]
+    text = lambda n, share: " ".join(random.choice(quality.COMMON_WORDS["en"] if random.random() < share else rare) for _ in range(n))
+    prose = [text(n, 0.25) + "." for n in (60, 100, 200, 400, 800) for _ in range(20)]
+    menus = [text(n, 0).replace(" ", " | ") if n > 60 else text(n, 0) for n in (60, 200, 800)] + [text(800, 0.03)]
+    docs = documents(spark, [*prose, *menus]).withColumn("lang", F.lit("en"))
+    assert sorted(r["doc_id"] for r in quality.keep_good(docs).collect()) == list(range(100))
+
+
 def test_shared_lines_go_and_others_stay_in_place(spark):
     texts = [f"own {i}\n  Shared LINE\t\n\nlast {i}" for i in range(4)] + ["shared line", None, "", "É shared\né shared", "shared line\nshared line"]
     got = {r["doc_id"]: r for r in lines.drop_shared_lines(documents(spark, texts), min_documents=5).collect()}
