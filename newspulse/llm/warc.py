@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 GZIP = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
+BLANK_LINE = re.compile(b"\r\n\r\n")
 START = re.compile(re.escape(GZIP) + rb"|(?<![^\n])" + re.escape(VERSION))
 MIN_REVISIT_BYTES = 100
 RECORDS = (
@@ -109,12 +110,12 @@ def _unpacked(data: memoryview, at: int) -> tuple[bytes, int]:
 
 def _parsed(record: bytes | memoryview) -> tuple[dict[str, str], bytes, int]:
     """Fields, block and length of the record that ``record`` begins with; raises if a check fails."""
-    head_end = bytes(record[: 1 << 16]).find(b"\r\n\r\n")
-    if bytes(record[: len(VERSION)]) != VERSION or head_end < 0:
+    blank = BLANK_LINE.search(record) if bytes(record[: len(VERSION)]) == VERSION else None
+    if blank is None:
         raise ValueError("no record header")
-    lines = bytes(record[:head_end]).decode("utf-8", "replace").split("\r\n")[1:]
+    lines = bytes(record[: blank.start()]).decode("utf-8", "replace").split("\r\n")[1:]
     fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-    start = head_end + 4
+    start = blank.end()
     end = start + int(fields.get("content-length", "x"))
     block = bytes(record[start:end])
     if bytes(record[end : end + 4]) != b"\r\n\r\n":

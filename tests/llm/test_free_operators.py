@@ -157,14 +157,22 @@ def test_nearest_matches_brute_force(spark):
 def test_archives_round_trip_with_revisits(spark, tmp_path):
     same = "<p>é</p>" * 30
     pages = [(5, "http://a/ x\r\n", same), (3, None, same), (9, "http://b", same), (1, "u", None), (2, "u", "short"), (4, "u", "short")]
+    pages.append((6, "http://c/" + "\u6f22" * 9000, "long address"))
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     warc.write_archives(table, str(tmp_path / "w"))
     got = {int(r["record_id"].rpartition(":")[2]): r for r in warc.read_archives(spark, str(tmp_path / "w")).collect()}
-    assert {i: r["record_type"] for i, r in got.items()} == {5: "revisit", 3: "response", 9: "revisit", 1: "response", 2: "response", 4: "response"}
+    assert {i: r["record_type"] for i, r in got.items()} == {5: "revisit", 3: "response", 9: "revisit", 1: "response", 2: "response", 4: "response", 6: "response"}
     assert got[5]["refers_to"] == "urn:page:3" and got[5]["payload_bytes"] == len(same.encode()) and got[5]["payload_digest"] == got[3]["payload_digest"]
     assert bytes(got[3]["payload"]).decode() == same and got[1]["payload_bytes"] == 0
 
 
+@pytest.mark.parametrize("packed", [True, False])
+def test_pages_with_very_long_urls_come_back(packed):
+    members = [warc._record(i, url, b"page", "0", None, "2024-01-01T00:00:00Z") for i, url in enumerate(["http://a/" + "\u6f22" * 9000, "data:," + "x" * 200_000, "http://b"])]
+    found = list(warc.salvage(b"".join(members if packed else map(gzip.decompress, members))))
+    assert [f and len(f["warc-target-uri"]) for _, _, f, _ in found] == [9 + 9 * 9000, 200_006, 8]
+
+
 @pytest.mark.parametrize("packed", [True, False])
 def test_salvage_recovers_records_after_damage(packed):
     """The damage is made up for the test."""
