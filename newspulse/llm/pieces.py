@@ -68,7 +68,7 @@ class PieceTable:
         return out
 
 
-def _lattice(table: PieceTable, chars: np.ndarray, left: np.ndarray) -> np.ndarray:
+def lattice(table: PieceTable, chars: np.ndarray, left: np.ndarray) -> np.ndarray:
     """For each character, the piece of each length that begins there, -1 for none.
 
     ``left`` counts the characters up to the end of the word.  The substrings
@@ -158,7 +158,7 @@ def encode_words(table: PieceTable, words: list[str]) -> tuple[np.ndarray, np.nd
     sizes = np.array([len(w) for w in words])
     first = np.cumsum(sizes) - sizes
     left = np.repeat(first + sizes, sizes) - np.arange(len(chars))
-    edges = _lattice(table, chars, left)
+    edges = lattice(table, chars, left)
     ends = np.zeros(len(chars), int)
     for n in np.unique(sizes):
         begins = first[sizes == n]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newspulse.llm import lines, mixing, neardup, pieces, quality, shards, tokenfiles, topk, warc
+from newspulse.llm import languages, lines, mixing, neardup, periodic, pieces, quality, shards, tokenfiles, topk, warc
 from newspulse.llm.common import n_words
 from newspulse.session import run_dir
 
@@ -76,3 +76,38 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_dir(spark, "token-files")
     tokenfiles.write_token_files(_table(spark, data_dir, "documents"), folder)
     return tokenfiles.read_token_files(spark, folder, with_ids=False).drop("ids")
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs in digest, the most repetitive one in full.
+
+    ``runs_sha256`` covers a line ``start,length,period`` for each run,
+    ``collapsed_sha256`` the text without the repeats of its runs.
+    """
+    found = periodic.find_runs(docs)
+    # The larger length / period first, exactly; then the earlier start, then the shorter period.
+    longer = lambda a, b: a["length"] * b["period"] - b["length"] * a["period"]
+    order = lambda a, b: F.coalesce(
+        *(F.when(d != 0, F.signum(d.cast("double")).cast("int")) for d in (longer(b, a), a["start"] - b["start"], a["period"] - b["period"])), F.lit(0)
+    )
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    top = F.get(F.array_sort("runs", order), F.lit(0))
+    return found.withColumn("top", top).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2(F.coalesce("kept_text", F.lit("")), 256).alias("collapsed_sha256"),
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language; a third of them, by checksum, teaches nothing."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = languages.fit_languages(docs.where(~held_out))
+    predicted = languages.predict_languages(docs.select("doc_id", "text"), model)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
