@@ -16,7 +16,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -125,9 +125,9 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn piece probabilities from ``text`` and ``lang`` of ``docs``.
 
-    At most ``sample`` documents of each language are used, whole ones, drawn by
-    a hash of ``doc_id``; rows without text or language teach nothing.  Their
-    distinct words are counted by language, and each of ``rounds`` rounds
+    Of each language, ``sample`` documents on average are used, or all if there
+    are fewer, whole ones, drawn by a hash of ``doc_id``; rows without text or
+    language teach nothing.  Their distinct words are counted by language, and each of ``rounds`` rounds
     expects the pieces of all words from the probabilities so far and makes
     these the new ones.  The driver receives one number for each piece and
     language.  The vocabulary is ``piece_bpe_32k.model`` in the folder that the
@@ -135,10 +135,11 @@ def fit_languages(
     """
     table = PieceTable.read(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL")
-    draw = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    drawn = labelled.select("doc_id", "lang", draw.alias("draw")).where(F.col("draw") <= sample).select("doc_id").distinct()
-    languages = sorted(r[0] for r in labelled.select("lang").distinct().collect())
-    words = labelled.join(drawn, "doc_id", "left_semi").select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit("\\p{L}+"), 0)).alias("word"))
+    size = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    languages = sorted(size)
+    of = F.element_at(F.create_map(*chain.from_iterable((F.lit(k), F.lit(n)) for k, n in size.items())), F.col("lang")) if size else F.lit(1)
+    drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), of) < sample)
+    words = drawn.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit("\\p{L}+"), 0)).alias("word"))
     counted = words.groupBy("word").pivot("lang", languages or [""]).count().toDF("word", *map(str, range(len(languages) or 1))).checkpoint()
     model = LanguageModel(languages, table, _smoothed(np.ones((len(table.bytes) + 1, len(languages)))))
 
