@@ -71,8 +71,8 @@ def long_mentions(kind: str, packed: Column) -> Column:
     """Array of (kind, position, name, offset, country) structs for one list column.
 
     Empty mentions are skipped and positions count only kept mentions.  For
-    locations the name is the second ``#`` field and the country the third;
-    shorter mentions are skipped.
+    locations the name is the second ``#`` field, the country the third and the
+    offset the ninth; mentions of fewer than three fields are skipped.
     """
     kept = F.filter(mentions(packed), lambda m: m != "")
     if kind == "location":
@@ -83,7 +83,7 @@ def long_mentions(kind: str, packed: Column) -> Column:
                 F.lit(kind).alias("kind"),
                 (i + 1).cast("int").alias("position"),
                 F.get(F.split(m, "#"), 1).alias("name"),
-                F.lit(None).cast("long").alias("offset"),
+                F.get(F.split(m, "#"), 8).try_cast("long").alias("offset"),
                 F.get(F.split(m, "#"), 2).alias("country"),
             ),
         )

@@ -25,6 +25,16 @@ def distinct_bars(bars: DataFrame) -> DataFrame:
     return bars.select(*BAR_COLUMNS).dropDuplicates()
 
 
+def clean_bars(bars: DataFrame) -> DataFrame:
+    """One row for each symbol and time: exact repeats count once, and bars that differ all go.
+
+    Nobody can tell which of two different bars at one time is right.
+    """
+    values = F.struct(*BAR_COLUMNS[2:])
+    agreed = bars.groupBy("symbol", "Datetime").agg(F.min(values).alias("_least"), F.max(values).alias("_most"))
+    return agreed.where(F.col("_least").eqNullSafe(F.col("_most"))).select("symbol", "Datetime", "_least.*")
+
+
 def bars_in_span(bars: DataFrame, spans: DataFrame, time_col: str = "Datetime") -> DataFrame:
     """Bars of each span's symbol with ``first <= time < last + 1h``.
 

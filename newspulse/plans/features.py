@@ -5,10 +5,10 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newspulse.operators.bars import bars_in_span, forward_filled_returns, resample_hourly, with_utc_hour
+from newspulse.operators.bars import bars_in_span, clean_bars, forward_filled_returns, resample_hourly, with_utc_hour
 from newspulse.operators.events import hourly_rollup, market_pairs
 from newspulse.operators.features import (
     NUMERIC_FEATURES,
@@ -32,16 +32,6 @@ from newspulse.sources import tables
 
 log = logging.getLogger(__name__)
 
-# Row order within a market series.  Beyond hour and bar time the bar values
-# order conflicting bars that share one time, so results never depend on
-# row order.
-BAR_ORDER_COLUMNS = ("hour", "bar_time", "Open", "High", "Low", "Close", "Volume")
-
-
-def bar_order() -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in BAR_ORDER_COLUMNS]
-
-
 def symbol_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """ADI, RSI and MACD over each symbol's whole resampled hourly series."""
     rs = resample_hourly(tables.price_bars(spark, data_dir))
@@ -202,16 +192,17 @@ WHERE b.Datetime AT TIME ZONE 'UTC' >= s.fh AND b.Datetime AT TIME ZONE 'UTC' <
 def unscaled_feature_rows(spark: SparkSession, data_dir: str, window: NewsWindow) -> DataFrame:
     """Hourly news joined to bars per market, with Return, Target, indicators and calendar parts.
 
-    Repeated bars are kept, as each is a row of the joined series.  Rows
-    without a return are dropped before the indicators run.
+    Exact repeated bars count once and conflicting ones not at all, so country,
+    symbol and bar time tell rows apart.  Rows without a return are dropped
+    before the indicators run.
     """
     news = market_news_series(spark, data_dir, window)
     pairs = bounded_broadcast(market_pairs(tables.market_map(spark, data_dir)))
-    bars = with_utc_hour(tables.price_bars(spark, data_dir))
+    bars = with_utc_hour(clean_bars(tables.price_bars(spark, data_dir)))
     joined = news.join(pairs, "country").join(bars, ["symbol", "hour"])
-    ret = forward_filled_returns(joined, MARKET_KEYS, bar_order(), filled_col="close_filled")
+    ret = forward_filled_returns(joined, MARKET_KEYS, ["bar_time"], filled_col="close_filled")
     labelled = ret.where(F.col("Return").isNotNull()).withColumn("Target", (F.col("Return") > 0).cast("int"))
-    ind = add_indicators(labelled, MARKET_KEYS, list(BAR_ORDER_COLUMNS), close="close_filled")
+    ind = add_indicators(labelled, MARKET_KEYS, ["bar_time"], close="close_filled")
     return with_calendar_parts(ind, "hour")
 
 
@@ -219,6 +210,7 @@ FEATURE_TABLE_COLUMNS = (
     "country",
     "symbol",
     "hour",
+    "bar_time",
     "Return",
     "Target",
     "volume_adi",
@@ -227,6 +219,9 @@ FEATURE_TABLE_COLUMNS = (
     "avg_tone",
     "avg_goldstein",
     "event_count",
+    "total_mentions",
+    "total_sources",
+    "total_articles",
     "day_of_week",
     "month",
     "hour_of_day",
@@ -245,33 +240,32 @@ def prepare_feature_table(
     return feature_rows(spark, data_dir, NewsWindow(as_of, hours)).select(*FEATURE_TABLE_COLUMNS)
 
 
-SQL_BAR_ORDER = "hour, bar_time, Open NULLS LAST, High NULLS LAST, Low NULLS LAST, Close NULLS LAST, Volume NULLS LAST"
-
 UNSCALED_FEATURES_WITH = (
     sp.JOINED_EVENTS_WITH
     + ", hourly AS ("
     + HOURLY_ROLLUP_SELECT.format(src="joined")
     + "),"
     + sp.MARKET_PAIRS_CTE
-    + f""",
+    + ","
+    + sp.CLEAN_BARS_CTE
+    + """,
 fj AS (
-  SELECT h.*, p.symbol, b.Datetime AT TIME ZONE 'UTC' AS bar_time, b.Open, b.High, b.Low, b.Close, b.Volume
-  FROM hourly h JOIN pairs p ON h.country = p.country
-  JOIN price_bars b ON b.symbol = p.symbol AND date_trunc('hour', b.Datetime AT TIME ZONE 'UTC') = h.hour
+  SELECT h.*, p.symbol, b.bar_time, b.Open, b.High, b.Low, b.Close, b.Volume
+  FROM hourly h JOIN pairs p ON h.country = p.country JOIN bars b ON b.symbol = p.symbol AND b.hour = h.hour
 ),
 ff AS (
-  SELECT *, last_value(Close IGNORE NULLS) OVER (PARTITION BY country, symbol ORDER BY {SQL_BAR_ORDER}
+  SELECT *, last_value(Close IGNORE NULLS) OVER (PARTITION BY country, symbol ORDER BY bar_time
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c FROM fj
 ),
 fr AS (
   SELECT * EXCLUDE (prev_c), CASE WHEN prev_c = 0 THEN NULL ELSE c / prev_c - 1 END AS Return
-  FROM (SELECT *, lag(c) OVER (PARTITION BY country, symbol ORDER BY {SQL_BAR_ORDER}) AS prev_c FROM ff)
+  FROM (SELECT *, lag(c) OVER (PARTITION BY country, symbol ORDER BY bar_time) AS prev_c FROM ff)
 ),
 fk AS (SELECT *, CAST(Return > 0 AS INTEGER) AS Target FROM fr WHERE Return IS NOT NULL)"""
     + _sql_indicators(
         "fk",
         "country, symbol",
-        SQL_BAR_ORDER,
+        "bar_time",
         ", CAST(isodow(hour) - 1 AS INTEGER) AS day_of_week, CAST(month(hour) AS INTEGER) AS month, "
         "CAST(hour(hour) AS INTEGER) AS hour_of_day",
     )
@@ -287,9 +281,9 @@ def _sql_scaled(f: str, over: str) -> str:
 PREPARE_FEATURE_TABLE_SQL = (
     UNSCALED_FEATURES_WITH
     + """
-SELECT country, symbol, hour, Return, Target, """
+SELECT country, symbol, hour, bar_time, Return, Target, """
     + ", ".join(
-        f"{_sql_scaled(f, 'm')} AS {f}" for f in ("volume_adi", "momentum_rsi", "trend_macd", "avg_tone", "avg_goldstein", "event_count")
+        f"{_sql_scaled(f, 'm')} AS {f}" for f in ("volume_adi", "momentum_rsi", "trend_macd", "avg_tone", "avg_goldstein", "event_count", "total_mentions", "total_sources", "total_articles")
     )
     + """, day_of_week, month, hour_of_day
 FROM ind WINDOW m AS (PARTITION BY country, symbol)"""
@@ -354,7 +348,7 @@ def train_fitted_scaling(
     """Mean filling and scaling fitted on training rows only, applied to every row."""
     rows = cut_lineage(split_feature_rows(spark, data_dir, NewsWindow(as_of, hours)))
     stats = fit_scaling(rows, NUMERIC_FEATURES, where=F.col("split") == "train", filled=False)
-    kept = [f for f in ("avg_tone", "event_count", "volume_adi", "momentum_rsi", "trend_macd") if f in stats]
+    kept = [f for f in NUMERIC_FEATURES if f in stats]
     return apply_scaling(rows, stats).select("country", "symbol", "bar_time", "split", *kept)
 
 
@@ -377,7 +371,7 @@ sp AS (
   FROM times
 )
 SELECT country, symbol, bar_time, split, """
-    + ", ".join(f"{_sql_train_scaled(f)} AS {f}" for f in ("avg_tone", "event_count", "volume_adi", "momentum_rsi", "trend_macd"))
+    + ", ".join(f"{_sql_train_scaled(f)} AS {f}" for f in NUMERIC_FEATURES)
     + """
 FROM sp"""
 )
@@ -431,7 +425,7 @@ def next_hour_model_rows(
     statistics come from its training rows only.
     """
     rows = unscaled_feature_rows(spark, data_dir, window)
-    w = Window.partitionBy(*MARKET_KEYS).orderBy(*bar_order())
+    w = Window.partitionBy(*MARKET_KEYS).orderBy("bar_time")
     rows = rows.withColumn("_next_return", F.lead("Return", 1).over(w)).where(F.col("_next_return").isNotNull())
     rows = rows.withColumn("label_next", (F.col("_next_return") > 0).cast("int"))
     rows = cut_lineage(split_by_time(rows, MARKET_KEYS, "bar_time", test_share, by_time=True))

@@ -18,7 +18,7 @@ from newspulse.operators.features import NUMERIC_FEATURES, apply_scaling, fit_sc
 from newspulse.params import DEFAULT_AS_OF, DEFAULT_HOURS, NewsWindow
 from newspulse.plans import sqlparts as sp
 from newspulse.plans.embeddings import default_store, embed_pending, summary_texts
-from newspulse.plans.features import assemble, bar_order, next_hour_model_rows, unscaled_feature_rows
+from newspulse.plans.features import assemble, next_hour_model_rows, unscaled_feature_rows
 from newspulse.plans.markets import MARKET_HOUR_DIRECTION_SQL, MARKET_KEYS, market_hour_rows
 from newspulse.plans.news import joined_market_news
 from newspulse.session import cut_lineage
@@ -178,7 +178,7 @@ def forecast_next_hour(
     scaling are fitted on all labelled rows; each market's last row, which has
     no label yet, is forecast.
     """
-    following = F.lead(F.struct("Return")).over(Window.partitionBy(*MARKET_KEYS).orderBy(*bar_order()))
+    following = F.lead(F.struct("Return")).over(Window.partitionBy(*MARKET_KEYS).orderBy("bar_time"))
     rows = unscaled_feature_rows(spark, data_dir, NewsWindow(as_of, hours)).withColumn("_next", following)
     rows = cut_lineage(
         rows.select(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newspulse.operators.bars import (
-    distinct_bars,
+    clean_bars,
     forward_filled_returns,
     resample_hourly,
     with_utc_hour,
@@ -34,11 +34,12 @@ def market_hours(spark: SparkSession, data_dir: str, window: NewsWindow) -> Data
 
     The join runs news-hours (countries x hours, already aggregated) against
     bars through the broadcast market map, so the only shuffles are the ones
-    of the rollup and of the per-market window.  Exact repeated bars count
-    once.  All rows are kept, including those without a return.
+    of the bars, of the rollup and of the per-market window.  Exact repeated
+    bars count once, conflicting ones not at all.  All rows are kept,
+    including those without a return.
     """
     hourly = news_hours(spark, data_dir, window)
-    bars = with_utc_hour(distinct_bars(tables.price_bars(spark, data_dir)))
+    bars = with_utc_hour(clean_bars(tables.price_bars(spark, data_dir)))
     joined = hourly.join(_pairs(spark, data_dir), "country").join(bars, ["symbol", "hour"])
     return forward_filled_returns(joined, MARKET_KEYS, ["hour", "bar_time"])
 
@@ -76,7 +77,7 @@ MARKET_HOURS_WITH = (
     + "),"
     + sp.MARKET_PAIRS_CTE
     + ","
-    + sp.DISTINCT_BARS_CTE
+    + sp.CLEAN_BARS_CTE
     + """,
 j AS (
   SELECT h.*, p.symbol, b.bar_time, b.Open, b.High, b.Low, b.Close, b.Volume
@@ -399,8 +400,7 @@ def tone_return_correlation(
 ) -> DataFrame:
     """Per market, Pearson correlation of hourly tone with the same-hour and next-hour return."""
     rows = market_hour_rows(spark, data_dir, NewsWindow(as_of, hours))
-    # Two different bars at one time are ordered by their return, so "next" is well defined.
-    w = Window.partitionBy(*MARKET_KEYS).orderBy("hour", "bar_time", "Return")
+    w = Window.partitionBy(*MARKET_KEYS).orderBy("bar_time")
     rows = rows.withColumn("_next", F.lead("Return", 1).over(w))
     tone = F.col("avg_tone")
     same = tone.isNotNull() & F.col("Return").isNotNull()
@@ -429,7 +429,7 @@ def _sql_corr(x: str, y: str) -> str:
 TONE_RETURN_CORRELATION_SQL = (
     MARKET_HOURS_WITH
     + """,
-nx AS (SELECT *, lead(Return) OVER (PARTITION BY country, symbol ORDER BY hour, bar_time, Return) AS next_return FROM mhd)
+nx AS (SELECT *, lead(Return) OVER (PARTITION BY country, symbol ORDER BY bar_time) AS next_return FROM mhd)
 SELECT country, symbol, count(*) FILTER (WHERE avg_tone IS NOT NULL AND Return IS NOT NULL) AS pairs, """
     + _sql_corr("avg_tone", "Return")
     + " AS same_hour_corr, "

@@ -249,11 +249,10 @@ def quantile_return_forecast(
     pinball loss.
     """
     from newspulse.ml.quantile import fit_quantiles, predict_quantiles
-    from newspulse.plans.features import bar_order
 
     window = NewsWindow(as_of, hours)
     rows = feature_vectors(spark, data_dir, window)
-    w = Window.partitionBy("country", "symbol").orderBy(*bar_order())
+    w = Window.partitionBy("country", "symbol").orderBy("bar_time")
     rows = chronological_split(rows, ["country", "symbol"], "bar_time", 0.2, by_time=True)
     rows = cut_lineage(
         rows.withColumn("target", F.lead("Return", 1).over(w))

@@ -78,6 +78,12 @@ bars AS (
   FROM price_bars
 )"""
 
+# The same without times at which a symbol has bars that differ.
+CLEAN_BARS_CTE = DISTINCT_BARS_CTE.replace("bars AS (", "all_bars AS (") + """,
+bars AS (
+  SELECT * FROM all_bars QUALIFY count(*) OVER (PARTITION BY symbol, Datetime) = 1
+)"""
+
 NULLIF_NAN = "CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
 
 

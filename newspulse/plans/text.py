@@ -269,7 +269,7 @@ WITH lists AS (
 items AS (SELECT GKGRECORDID, kind, unnest(l) AS m, unnest(generate_series(1, len(l))) AS position FROM lists)
 SELECT GKGRECORDID, kind, CAST(position AS INTEGER) AS position,
   CASE WHEN kind = 'location' THEN string_split(m, '#')[2] ELSE split_part(m, ',', 1) END AS name,
-  CASE WHEN kind = 'location' THEN NULL ELSE TRY_CAST(string_split(m, ',')[2] AS BIGINT) END AS "offset",
+  TRY_CAST(CASE WHEN kind = 'location' THEN string_split(m, '#')[9] ELSE string_split(m, ',')[2] END AS BIGINT) AS "offset",
   CASE WHEN kind = 'location' THEN string_split(m, '#')[3] ELSE NULL END AS country
 FROM items"""
 )
