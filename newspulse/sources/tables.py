@@ -26,6 +26,11 @@ def news_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "news_events", schemas.NEWS_EVENTS)
 
 
+def event_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Later copies of events, with the columns of :func:`news_events`."""
+    return read_table(spark, data_dir, "event_updates", schemas.NEWS_EVENTS)
+
+
 def article_knowledge(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "article_knowledge", schemas.ARTICLE_KNOWLEDGE)
 

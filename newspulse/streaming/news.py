@@ -49,7 +49,8 @@ def event_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 32
     return spark.readStream.schema(NEWS_EVENTS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
 
-def _run(writer, checkpoint_dir: str) -> None:
+def run_available(writer, checkpoint_dir: str) -> None:
+    """Process all data that has arrived, from where the last run stopped."""
     q = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     q.awaitTermination()
 
@@ -93,7 +94,7 @@ def run_hourly_rollup(
         upsert_partitions(spark, target_dir, HOURLY_SCHEMA, change, ["country", "day"], _replace_hours)
 
     stream = hourly_counts(event_stream(spark, source_dir), countries)
-    _run(stream.writeStream.outputMode("update").foreachBatch(merge), checkpoint_dir)
+    run_available(stream.writeStream.outputMode("update").foreachBatch(merge), checkpoint_dir)
     return _hours_with_events(spark, target_dir)
 
 
@@ -133,7 +134,7 @@ def run_latest_per_url(
         )
         upsert_partitions(spark, target_dir, LATEST_SCHEMA, best, ["country", "url_bucket"], _keep_newest)
 
-    _run(event_stream(spark, source_dir).writeStream.foreachBatch(merge), checkpoint_dir)
+    run_available(event_stream(spark, source_dir).writeStream.foreachBatch(merge), checkpoint_dir)
     return read_table(spark, target_dir, LATEST_SCHEMA)
 
 
@@ -212,5 +213,5 @@ def run_enrich_stream(
             .parquet(target_dir)
         )
 
-    _run(event_stream(spark, source_dir).writeStream.foreachBatch(process), checkpoint_dir)
+    run_available(event_stream(spark, source_dir).writeStream.foreachBatch(process), checkpoint_dir)
     return spark.read.parquet(target_dir)

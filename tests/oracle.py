@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("news_events", "article_knowledge", "price_bars", "market_map")
+TABLES = ("news_events", "event_updates", "article_knowledge", "price_bars", "market_map")
 
 
 def run_sql(sql: str, data_dir: str) -> pd.DataFrame:
