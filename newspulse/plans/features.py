@@ -190,13 +190,17 @@ WHERE b.Datetime AT TIME ZONE 'UTC' >= s.fh AND b.Datetime AT TIME ZONE 'UTC' <
 
 
 def unscaled_feature_rows(spark: SparkSession, data_dir: str, window: NewsWindow) -> DataFrame:
-    """Hourly news joined to bars per market, with Return, Target, indicators and calendar parts.
+    """Hourly news joined to bars per market, with Return, Target, indicators and calendar parts."""
+    return features_of_news(spark, data_dir, market_news_series(spark, data_dir, window))
+
+
+def features_of_news(spark: SparkSession, data_dir: str, news: DataFrame) -> DataFrame:
+    """Feature rows of an hourly news series, as each market's bars go with it.
 
     Exact repeated bars count once and conflicting ones not at all, so country,
     symbol and bar time tell rows apart.  Rows without a return are dropped
     before the indicators run.
     """
-    news = market_news_series(spark, data_dir, window)
     pairs = bounded_broadcast(market_pairs(tables.market_map(spark, data_dir)))
     bars = with_utc_hour(clean_bars(tables.price_bars(spark, data_dir)))
     joined = news.join(pairs, "country").join(bars, ["symbol", "hour"])
