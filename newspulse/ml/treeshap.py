@@ -12,7 +12,6 @@ Rows are explained in ``mapInPandas``, in parallel over partitions.
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -64,8 +63,9 @@ class Ensemble:
 def load_ensemble(spark: SparkSession, tree_model, path: str) -> Ensemble:
     """Read a fitted GBT or random-forest classifier into an :class:`Ensemble`.
 
-    Boosted trees explain the margin (summed weighted leaf values); forests
-    explain the probability of class 1 (mean of the leaves' class-1 shares).
+    Boosted trees explain the margin whose logistic is the model's probability:
+    Spark fits half the log-odds, so it is twice the sum of weighted leaf values.
+    Forests explain the probability of class 1 (mean of the leaves' class-1 shares).
     """
     tree_model.write().save(path)
     nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
@@ -100,71 +100,13 @@ def load_ensemble(spark: SparkSession, tree_model, path: str) -> Ensemble:
         ws.append(weights[tid])
     if forest:
         ws = [1.0 / len(trees)] * len(trees)
+    else:
+        ws = [2.0 * w for w in ws]
     return Ensemble(trees, ws, "probability" if forest else "margin")
 
 
-def _extend(path, zero, one, feature):
-    path = [list(e) for e in path]
-    depth = len(path)
-    path.append([feature, zero, one, 1.0 if depth == 0 else 0.0])
-    for i in range(depth - 1, -1, -1):
-        path[i + 1][3] += one * path[i][3] * (i + 1) / (depth + 1)
-        path[i][3] = zero * path[i][3] * (depth - i) / (depth + 1)
-    return path
-
-
-def _unwind(path, k):
-    path = [list(e) for e in path]
-    depth = len(path) - 1
-    zero, one = path[k][1], path[k][2]
-    carry = path[depth][3]
-    for i in range(depth - 1, -1, -1):
-        if one != 0:
-            keep = path[i][3]
-            path[i][3] = carry * (depth + 1) / ((i + 1) * one)
-            carry = keep - path[i][3] * zero * (depth - i) / (depth + 1)
-        else:
-            path[i][3] = path[i][3] * (depth + 1) / (zero * (depth - i))
-    for i in range(k, depth):
-        path[i][0], path[i][1], path[i][2] = path[i + 1][0], path[i + 1][1], path[i + 1][2]
-    return path[:-1]
-
-
-def tree_shap(tree: Tree, x, phi: np.ndarray, scale: float = 1.0) -> None:
-    """Add ``scale`` times the tree's Shapley values for row ``x`` into ``phi``."""
-
-    def recurse(j, path, zero, one, feature):
-        path = _extend(path, zero, one, feature)
-        if tree.left[j] < 0:
-            for i in range(1, len(path)):
-                w = sum(e[3] for e in _unwind(path, i))
-                phi[path[i][0]] += scale * w * (path[i][2] - path[i][1]) * tree.value[j]
-            return
-        f = tree.feature[j]
-        lc, rc = tree.left[j], tree.right[j]
-        hot, cold = (lc, rc) if x[f] <= tree.threshold[j] else (rc, lc)
-        in_zero, in_one = 1.0, 1.0
-        for k in range(1, len(path)):
-            if path[k][0] == f:
-                in_zero, in_one = path[k][1], path[k][2]
-                path = _unwind(path, k)
-                break
-        total = tree.cover[lc] + tree.cover[rc]
-        recurse(hot, path, in_zero * tree.cover[hot] / total, in_one, f)
-        recurse(cold, path, in_zero * tree.cover[cold] / total, 0.0, f)
-
-    recurse(0, [], 1.0, 1.0, -1)
-
-
-def shap_values(ensemble: Ensemble, x, width: int) -> np.ndarray:
-    phi = np.zeros(width)
-    for t, w in zip(ensemble.trees, ensemble.weights):
-        tree_shap(t, x, phi, w)
-    return phi
-
-
 def tree_shap_batch(tree: Tree, xs: np.ndarray, phi: np.ndarray, scale: float = 1.0) -> None:
-    """Vectorised :func:`tree_shap` for a batch of rows ``xs`` (rows x features).
+    """Add ``scale`` times the tree's Shapley values of all rows ``xs`` (rows x features) to ``phi``.
 
     Zero fractions depend only on the tree; one fractions depend on the row,
     so one recursion over the tree carries arrays over all rows.  A child's
@@ -261,8 +203,3 @@ def tree_attributions(
             yield res
 
     return df.select(*keys, features).mapInPandas(explain, schema)
-
-
-def margin_to_probability(margin: float) -> float:
-    """Spark's boosted-tree probability of class 1 from the margin."""
-    return 1.0 / (1.0 + math.exp(-2.0 * margin))

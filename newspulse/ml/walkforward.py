@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_PASSES = 60
@@ -120,15 +120,27 @@ def fit_growing(rows: DataFrame, n_models: int, n_features: int) -> GrowingModel
     return GrowingModels(n.astype(int), means, deviations, accepted[:, :-1], accepted[:, -1])
 
 
-def predict_growing(rows: DataFrame, models: GrowingModels) -> DataFrame:
-    """Add ``probability`` and ``training_rows`` by the model that each row names in ``model``."""
-    table = [
+MODEL_COLUMNS = "model int, training_rows long, means array<double>, deviations array<double>, weights array<double>, intercept double"
+
+
+def as_table(spark: SparkSession, models: GrowingModels) -> DataFrame:
+    """A row for each model with all that scoring needs; written to Parquet, another process can use it."""
+    rows = [
         (k, int(models.rows[k]), models.means[k].tolist(), models.deviations[k].tolist(), models.weights[k].tolist(), float(models.intercepts[k]))
         for k in range(len(models.rows))
     ]
-    schema = "model int, training_rows long, _means array<double>, _deviations array<double>, _weights array<double>, _intercept double"
-    one = lambda name, i: F.get(name, i)
-    part = lambda x, i: F.when(one("_deviations", i) > 0, (F.coalesce(x, one("_means", i)) - one("_means", i)) / one("_deviations", i) * one("_weights", i)).otherwise(0.0)
-    margin = F.aggregate(F.transform("features", part), F.col("_intercept"), lambda a, b: a + b)
-    scored = rows.join(F.broadcast(rows.sparkSession.createDataFrame(table, schema)), "model")  # one row for each model
-    return scored.withColumn("probability", 1 / (1 + F.exp(-margin))).drop("_means", "_deviations", "_weights", "_intercept")
+    return spark.createDataFrame(rows, MODEL_COLUMNS)
+
+
+def predict_growing(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Add ``probability`` and ``training_rows`` by the model that each row names in ``model``.
+
+    ``models`` comes from :func:`as_table`.
+    """
+    own = models.select("model", "training_rows", F.struct("means", "deviations", "weights", "intercept").alias("_m"))
+    of = lambda name, i: F.get(F.col(f"_m.{name}"), i)
+    term = lambda x, i: (F.coalesce(x, of("means", i)) - of("means", i)) / of("deviations", i) * of("weights", i)
+    terms = F.transform("features", lambda x, i: F.when(of("deviations", i) > 0, term(x, i)).otherwise(0.0))
+    margin = F.aggregate(terms, F.col("_m.intercept"), lambda a, b: a + b)
+    scored = rows.join(F.broadcast(own), "model")  # one row for each model
+    return scored.withColumn("probability", 1 / (1 + F.exp(-margin))).drop("_m")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newspulse.functions.timecodes import compact_hour
-from newspulse.ml.walkforward import fit_growing, predict_growing
+from newspulse.ml.walkforward import as_table, fit_growing, predict_growing
 from newspulse.operators.events import EVENT_KEY_COLUMNS, hourly_rollup, latest_per_key, market_countries, match_countries
 from newspulse.operators.features import NUMERIC_FEATURES
 from newspulse.plans.features import features_of_news
@@ -71,7 +71,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, warm_up_days: int
     models = fit_growing(rows, n_weeks, len(NUMERIC_FEATURES))
     so_far = Window.partitionBy(*MARKET_KEYS).orderBy("bar_time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        predict_growing(predicted, models)
+        predict_growing(predicted, as_table(spark, models))
         .where("training_rows > 0")
         .withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
         .withColumn("strategy_return", F.when(F.col("prediction") == 1, F.col("next_return")).otherwise(0.0))

@@ -126,23 +126,24 @@ def model_roundtrip(
     seed: int = DEFAULT_SEED,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Save the default model, load it back and check it scores every row identically."""
+    """Save the default model, load it in a new session and check it scores every row identically.
+
+    The new session has the stored model and the stored rows, nothing else.
+    """
+    out = model_dir or run_dir(spark, "model")
     rows = split_model_rows(spark, data_dir, NewsWindow(as_of, hours))
     model = fit_direction_model(DEFAULT_MODEL, rows.where(F.col("split") == "train"), seed)
-    keys = ["country", "symbol", "bar_time"]
-    before = cut_lineage(score(model, rows).select(*keys, F.col("probability").alias("probability_saved")))
-    path = model_dir or run_dir(spark, "model")
-    model.write().overwrite().save(path)
-    loaded = PipelineModel.load(path)  # needs only the stored model, not the training rows
-    again = score(loaded, rows).select(*keys, F.col("probability").alias("probability_loaded"))
-    # Repeated bars repeat a key with identical rows; pair them by position.
-    b = before.withColumn("_i", F.row_number().over(Window.partitionBy(*keys).orderBy("probability_saved")))
-    a = again.withColumn("_i", F.row_number().over(Window.partitionBy(*keys).orderBy("probability_loaded")))
-    return (
-        b.join(a, keys + ["_i"])
-        .drop("_i")
-        .withColumn("same", F.col("probability_saved") == F.col("probability_loaded"))
-    )
+    model.write().overwrite().save(out)
+    stored = f"{run_dir(spark, 'scored')}/rows"
+    score(model, rows).select(*KEYS, F.col("probability").alias("probability_saved"), "features").write.parquet(stored)
+    return scored_again(spark.newSession(), out, stored)
+
+
+def scored_again(spark: SparkSession, model_dir: str, rows_dir: str) -> DataFrame:
+    """Score stored rows with a stored model, beside the probabilities that were stored with them."""
+    again = score(PipelineModel.load(model_dir), spark.read.parquet(rows_dir))
+    same = F.col("probability_saved") == F.col("probability")
+    return again.select(*KEYS, "probability_saved", F.col("probability").alias("probability_loaded"), same.alias("same"))
 
 
 def best_epoch_checkpoint(

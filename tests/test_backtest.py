@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newspulse.ml.models import fit_direction_model, score
-from newspulse.ml.walkforward import fit_growing, predict_growing
+from newspulse.ml.walkforward import as_table, fit_growing, predict_growing
 from newspulse.operators.features import apply_scaling, fit_scaling
 from newspulse.plans.backtest import walk_forward_backtest
 from newspulse.sources import tables
@@ -28,14 +28,14 @@ def test_growing_fits_equal_fits_on_each_training_set(spark):
         stats = fit_scaling(wide, [f"x{i}" for i in range(4)], where=F.col("first_model") <= k, filled=False)
         scaled = apply_scaling(wide, stats).select("id", "label", "first_model", F.array("x0", "x1", "x2", "x3").alias("features"))
         single = score(fit_direction_model("logistic_regression", scaled.where(F.col("first_model") <= k)), scaled)
-        both = predict_growing(df.withColumn("model", F.lit(k)), models).select("id", F.col("probability").alias("p")).join(single, "id")
+        both = predict_growing(df.withColumn("model", F.lit(k)), as_table(spark, models)).select("id", F.col("probability").alias("p")).join(single, "id")
         assert both.select(F.max(F.abs(F.col("p") - F.col("probability")))).first()[0] < 1e-6
 
 
 def test_one_label_is_predicted_where_nothing_else_was_seen(spark):
     df = spark.createDataFrame([([float(i)], 1, 0) for i in range(5)] + [([9.0], 0, 1)], "features array<double>, label int, first_model int")
     models = fit_growing(df, 2, 1)
-    got = predict_growing(df.withColumn("model", F.lit(0)), models).select("probability").distinct().collect()
+    got = predict_growing(df.withColumn("model", F.lit(0)), as_table(spark, models)).select("probability").distinct().collect()
     assert [r[0] for r in got] == [1.0] and 0 < 1 / (1 + np.exp(-models.intercepts[1])) < 1
 
 

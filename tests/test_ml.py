@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from newspulse.ml.models import best_epoch_flags, fit_direction_model, score
 from newspulse.ml.quantile import fit_quantiles, pinball_total
-from newspulse.ml.treeshap import load_ensemble, shap_batch, shap_values
+from newspulse.ml.treeshap import load_ensemble, shap_batch
 from newspulse.operators.splits import chronological_split, shuffled_split
 
 
@@ -152,18 +152,14 @@ def test_tree_shap_equals_brute_force_and_adds_up(spark, name, tmp_path):
     model = Pipeline(stages=[est]).fit(models.as_vectors(df))
     ens = load_ensemble(spark, model.stages[0], str(tmp_path / "trees"))
     rows = df.limit(5).collect()
-    for r in rows:
+    batch = shap_batch(ens, np.asarray([r["features"] for r in rows]), 3)
+    for r, phi in zip(rows, batch):
         x = np.asarray(r["features"])
-        phi = shap_values(ens, x, 3)
         brute = sum(w * _brute_shap(t, x, 3) for t, w in zip(ens.trees, ens.weights))
         assert phi == pytest.approx(brute, abs=1e-9)
         assert ens.expected() + phi.sum() == pytest.approx(ens.output(x), abs=1e-6)
-    xs = np.asarray([r["features"] for r in rows])
-    batch = shap_batch(ens, xs, 3)
-    for i, r in enumerate(rows):
-        assert batch[i] == pytest.approx(shap_values(ens, np.asarray(r["features"]), 3), abs=1e-12)
     scored = score(model, df.limit(5)).collect()
     for r in scored:
         out = ens.output(np.asarray(r["features"]))
-        prob = 1 / (1 + np.exp(-2 * out)) if ens.kind == "margin" else out
+        prob = 1 / (1 + np.exp(-out)) if ens.kind == "margin" else out
         assert prob == pytest.approx(r["probability"], abs=1e-9)
