@@ -62,7 +62,7 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
         docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
         .withColumn("n_lines", F.size(_lines(F.col("text"))).cast("long"))
         .withColumn("_kept", F.when(F.col("_shared").isNotNull(), kept))
-        .withColumn("n_dropped", F.coalesce(F.col("n_lines") - F.size("_kept"), F.lit(0)).cast("long"))
+        .withColumn("n_dropped", F.when(F.col("_kept").isNull(), 0).otherwise(F.col("n_lines") - F.size("_kept")).cast("long"))
         .withColumn("text", F.when(F.col("_kept").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n")))
         .drop("_id", "_shared", "_kept")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from itertools import chain
 
@@ -31,7 +32,10 @@ def _sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         text, shingle, count, digests = weighted_shingles(part["text"].fillna("").tolist())
         signature = signatures(text, shingle, count, len(part), BANDS * ROWS)
         short = (signature & np.uint64(0xFFFF)).astype("<u2")
-        yield pd.DataFrame({"id": part["id"], "words": digests, "signature": [s.tobytes() if d else None for s, d in zip(short, digests)]})
+        signed = [s.tobytes() if d else None for s, d in zip(short, digests)]
+        # Texts without words are copies only if they are equal.
+        whole = [d or (hashlib.sha256(t.encode()).digest() if isinstance(t, str) else None) for d, t in zip(digests, part["text"])]
+        yield pd.DataFrame({"id": part["id"], "words": whole, "signature": signed})
 
 
 def _shingle_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -188,8 +192,9 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     Two texts are linked if the probability Jaccard similarity of their
     five-word shingles, weighted by count, is ``least`` or more; a class is what
-    links connect.  Words are compared in lower case without punctuation.  A
-    text without words, also a null one, is a class of its own.
+    links connect.  Words are compared in lower case without punctuation.
+    Texts without words are in one class if they are equal; a null text is a
+    class of its own.
 
     1. Texts with the same words are one node from here on, so exact copies
        cost one small row each.
@@ -205,7 +210,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").alias("id"), "text")
     sketches = rows.mapInPandas(_sketch, "id long, words binary, signature binary").checkpoint()
-    nodes = sketches.where("words IS NOT NULL").groupBy("words").agg(F.min("id").alias("id"), F.first("signature").alias("signature"))
+    nodes = sketches.where("signature IS NOT NULL").groupBy("words").agg(F.min("id").alias("id"), F.first("signature").alias("signature"))
     nodes = nodes.select("id", "signature").checkpoint()
 
     width = 2 * ROWS

@@ -59,8 +59,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_dir(spark, "archives")
     warc.write_archives(_table(spark, data_dir, "pages"), folder)
     records = warc.read_archives(spark, folder, with_payload=False)
+    # These archives are new: a gap in them is a lost page.
+    lost = F.raise_error(F.format_string("%s: no record in %d bytes from %d on: %s", "path", "length", "offset", "gap"))
+    records = records.withColumn("record_id", F.when(F.col("gap").isNull(), F.col("record_id")).otherwise(lost))
     page = lambda uri: F.substring_index(uri, ":", -1).cast("long")
-    return records.where("gap IS NULL").select(
+    return records.select(
         page(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page(F.col("refers_to")).alias("refers_to"),
     )

@@ -11,12 +11,19 @@ from newspulse.llm.common import with_position
 Tree = dict[str, dict[str, dict[int, float]]]
 
 
-def even_tree(shards: int = 24, per_rack: int = 4, racks_per_region: int = 3) -> Tree:
-    """A tree of ``shards`` equal shards, filled rack by rack and region by region."""
+def even_tree(shards: int = 24, per_rack: int = 4, racks_per_region: int = 3, planned: int = 24) -> Tree:
+    """A tree of ``shards`` equal shards, which depends on their number alone.
+
+    The ``planned`` first ones fill rack by rack and region by region; each
+    further one is added by :func:`grow`, so from there on every new shard takes
+    rows only into itself.
+    """
     tree: Tree = {}
-    for s in range(shards):
+    for s in range(min(shards, planned)):
         rack = s // per_rack
         tree.setdefault(f"region{rack // racks_per_region}", {}).setdefault(f"rack{rack}", {})[s] = 1.0
+    for _ in range(planned, shards):
+        tree = grow(tree)
     return tree
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import hashlib
+import logging
 import re
 import zlib
 from collections.abc import Iterator
@@ -20,6 +21,8 @@ VERSION = b"WARC/1."
 BLANK_LINE = re.compile(b"\r\n\r\n")
 START = re.compile(re.escape(GZIP) + rb"|(?<![^\n])" + re.escape(VERSION))
 MIN_REVISIT_BYTES = 100
+log = logging.getLogger(__name__)
+
 RECORDS = (
     "path string, offset long, length long, record_type string, record_id string, target_uri string, refers_to string, "
     "payload_bytes long, payload_digest string, payload binary, gap string"
@@ -174,7 +177,7 @@ def _row(path: str, offset: int, length: int, fields: dict[str, str] | None, blo
 
 
 def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
-    """Every record of the archives in ``folder``, and every gap that holds none.
+    """Every record of the archives in ``folder``, and every gap that holds none, which is also logged.
 
     Files may be compressed by record or plain, and come from any store that
     Spark reads; a task holds one file at a time.  ``gap`` is null for records
@@ -189,6 +192,8 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
                 rows, held = [], 0
                 for found in salvage(content):
                     rows.append(_row(path, *found, with_payload))
+                    if found[2] is None:
+                        log.warning("%s: no record in %d bytes from %d on: %s", path, found[1], found[0], found[3])
                     held += len(found[3]) if with_payload else 100
                     if held > 1 << 24:
                         yield pd.DataFrame(rows, columns=columns)

@@ -1,6 +1,7 @@
 """Near-duplicates, encodings, archives and search against brute force and round trips."""
 
 import gzip
+import hashlib
 import os
 import random
 import zlib
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from newspulse.llm import idcoder, neardup, pieces, tokenfiles, topk, warc
+from newspulse.llm import idcoder, neardup, pieces, queries, tokenfiles, topk, warc
 from newspulse.llm.graph import components
 from newspulse.llm.shingles import signatures, similarity, weighted_shingles
 
@@ -54,6 +55,12 @@ def test_near_duplicates_are_found_and_others_left(spark, monkeypatch):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == sorted(set(got.values()))
 
 
+def test_texts_without_words_are_copies_if_equal(spark):
+    docs = spark.createDataFrame([(i, t, "own", 1) for i, t in enumerate(["", "", "---", "--", "---", None, None])], DOCS)
+    got = {r["doc_id"]: r["class_id"] for r in neardup.near_duplicates(docs).collect()}
+    assert got == {0: 0, 1: 0, 2: 2, 3: 3, 4: 2, 5: 5, 6: 6}
+
+
 def test_varied_copies_are_classed_as_all_pairs_would(spark):
     r, texts = random.Random(5), []
     for group in range(6):
@@ -187,3 +194,15 @@ def test_salvage_recovers_records_after_damage(packed):
     assert [f["warc-record-id"] for _, _, f, _ in found if f] == ["<urn:page:0>", "<urn:page:2>", "<urn:page:4>"]
     assert [(a, n) for a, n, f, _ in found if not f] == [(starts[1], len(members[1])), (starts[3], len(members[3])), (starts[5], 40)]
     assert list(warc.salvage(b"")) == []
+
+
+def test_archived_pages_match_their_table(spark, sf001):
+    pages = spark.read.parquet(f"{sf001}/pages.parquet").collect()
+    want, first = {}, {}
+    for r in sorted(pages, key=lambda r: r["page_id"]):
+        payload = (r["html"] or "").encode()
+        digest = hashlib.sha256(payload).hexdigest()
+        before = first.setdefault(digest, r["page_id"]) if len(payload) >= 100 else r["page_id"]
+        revisit = before != r["page_id"]
+        want[r["page_id"]] = (len(payload), digest, "revisit" if revisit else "response", before if revisit else None)
+    assert {r["page_id"]: tuple(r)[1:] for r in queries.archived_pages(spark, sf001).collect()} == want

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import pytest
@@ -88,6 +89,28 @@ def test_shards_are_stable_and_gapless(spark):
     assert {r["doc_id"]: r["size"] for r in rows}[3000] == 8 and {r["doc_id"]: r["size"] for r in rows}[3001] == 10
 
 
+def test_every_further_shard_takes_rows_only_into_itself(spark):
+    counts = range(24, 28)
+    rows = spark.range(5000).select(*(shards.shard_of(F.col("id"), shards.even_tree(n)).alias(str(n)) for n in counts)).collect()
+    for n in counts[1:]:
+        assert {r[str(n)] for r in rows if r[str(n)] != r[str(n - 1)]} == {n - 1}
+
+
+def test_checksums_are_those_of_the_texts(spark):
+    texts = ["", "a", "é\n", None]
+    rows = shards.place(documents(spark, texts), shards.even_tree(24)).collect()
+    assert {r["doc_id"]: r["text_crc32"] for r in rows} == {i: zlib.crc32((t or "").encode()) for i, t in enumerate(texts)}
+
+
+def test_nothing_is_dropped_outside_ansi_mode(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        rows = lines.drop_shared_lines(documents(spark, ["one\ntwo", "three"])).collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert [r["n_dropped"] for r in rows] == [0, 0]
+
+
 def test_shards_follow_weights(spark):
     tree = {"a": {"r": {0: 1.0, 1: 3.0}}, "b": {"r": {2: 4.0}}}
     share = {r["s"]: r["count"] / 20000 for r in spark.range(20000).select(shards.shard_of(F.col("id"), tree).alias("s")).groupBy("s").count().collect()}
