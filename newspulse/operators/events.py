@@ -133,7 +133,7 @@ def window_articles(articles: DataFrame, window: NewsWindow) -> DataFrame:
 
 
 # A URL with more article records than this is a hot key: its records are
-# spread over ``HOT_URL_SALTS`` buckets instead of landing in one task.
+# spread over ``HOT_URL_SALTS`` buckets (63 at most) instead of landing in one task.
 HOT_URL_RECORDS = 50_000
 HOT_URL_SALTS = 32
 
@@ -150,12 +150,11 @@ def join_articles(
     ``DATE`` is renamed ``GKG_DATE`` so it cannot collide with other time
     columns (Spark resolves names case-blind).  A live-coverage URL can carry
     a large share of all records, and in a left join adaptive execution can
-    only split the event side, so hot URLs (more than ``hot_records``
-    records, found by a partial aggregation) are salted: their records are
-    spread over ``salts`` buckets, their few event rows are copied to every
-    bucket and joined inner (a hot URL always has records).  All other URLs
-    take the plain left join.  The hot-URL list is bounded by
-    records / ``hot_records`` and is broadcast.
+    only split the event side.  So the records of hot URLs (more than
+    ``hot_records``, found by a partial aggregation) are spread over ``salts``
+    buckets, and their few event rows are copied to each bucket that has
+    records.  All other rows keep bucket 0, so both tables are joined once.  The
+    list of hot URLs is bounded by records / ``hot_records`` and is broadcast.
     """
     right = articles.select(
         F.col("DocumentIdentifier").alias("_doc"),
@@ -165,29 +164,28 @@ def join_articles(
             if c != "DocumentIdentifier"
         ],
     )
+    salt = F.pmod(F.xxhash64("GKGRECORDID"), F.lit(salts)).cast("int")
+    bit = lambda of: F.call_function("shiftleft", F.lit(1).cast("long"), of)
     hot = (
         right.groupBy("_doc")
-        .agg(F.count(F.lit(1)).alias("_records"))
+        .agg(F.count(F.lit(1)).alias("_records"), F.bit_or(bit(salt)).alias("_used"))
         .where(F.col("_records") > F.lit(hot_records))
-        .select(F.col("_doc").alias("_hot_doc"), F.lit(True).alias("_hot"))
+        .select(F.col("_doc").alias("_hot"), "_used")
     )
     hot = bounded_broadcast(hot)
-    left = events.join(hot, events["SOURCEURL"] == hot["_hot_doc"], "left").drop("_hot_doc")
-    marked = right.join(hot, right["_doc"] == hot["_hot_doc"], "left").drop("_hot_doc")
-    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-
-    cold_left = left.where(~is_hot).drop("_hot")
-    cold_right = marked.where(~is_hot).drop("_hot")
-    cold = cold_left.join(cold_right, cold_left["SOURCEURL"] == cold_right["_doc"], "left").drop("_doc")
-
-    hot_left = left.where(is_hot).drop("_hot").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    hot_right = marked.where(is_hot).drop("_hot").withColumn(
-        "_salt", F.pmod(F.xxhash64(F.col("GKGRECORDID")), F.lit(salts)).cast("int")
+    used = F.filter(F.sequence(F.lit(0), F.lit(salts - 1)), lambda b: F.col("_used").bitwiseAND(bit(b)) != 0)
+    left = (
+        events.join(hot, events["SOURCEURL"] == hot["_hot"], "left")
+        .withColumn("_bucket", F.explode(F.when(F.col("_hot").isNull(), F.array(F.lit(0))).otherwise(used)))
+        .drop("_hot", "_used")
+    )
+    right = (
+        right.join(hot, right["_doc"] == hot["_hot"], "left")
+        .withColumn("_salt", F.when(F.col("_hot").isNull(), 0).otherwise(salt))
+        .drop("_hot", "_used")
     )
-    hot_join = hot_left.join(
-        hot_right, (hot_left["SOURCEURL"] == hot_right["_doc"]) & (hot_left["_salt"] == hot_right["_salt"]), "inner"
-    ).drop("_doc", "_salt")
-    return cold.unionByName(hot_join)
+    same = (left["SOURCEURL"] == right["_doc"]) & (left["_bucket"] == right["_salt"])
+    return left.join(right, same, "left").drop("_doc", "_bucket", "_salt")
 
 
 def hourly_rollup(df: DataFrame, keys: Sequence[str] = ("country",), time_col: str = "DATEADDED") -> DataFrame:

@@ -101,8 +101,11 @@ def market_news_series(spark: SparkSession, data_dir: str, window: NewsWindow) -
 
 
 def market_series(spark: SparkSession, data_dir: str, window: NewsWindow) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(hourly news, bars inside each market's news span, markets stopped for lack of either)."""
-    news = market_news_series(spark, data_dir, window)
+    """(hourly news, bars inside each market's news span, markets stopped for lack of either).
+
+    The hourly series is kept before all three use it, so events and articles are read once.
+    """
+    news = cut_lineage(market_news_series(spark, data_dir, window))
     pairs = bounded_broadcast(market_pairs(tables.market_map(spark, data_dir)))
     spans = pairs.join(
         news.groupBy("country").agg(F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour")), "country"
