@@ -44,7 +44,13 @@ class RateLimitError(Exception):
 
 
 class Embedder:
-    """Text-to-vector provider.  Subclasses implement :meth:`embed`."""
+    """Text-to-vector provider.  Subclasses implement :meth:`embed`.
+
+    A provider that takes several texts in one request sets ``batch`` and
+    implements :meth:`embed_many` too.
+    """
+
+    batch: int = 1
 
     model: str = DEFAULT_MODEL
     dim: int = DEFAULT_DIM
@@ -54,6 +60,9 @@ class Embedder:
     def embed(self, text: str) -> np.ndarray:
         raise NotImplementedError
 
+    def embed_many(self, texts: list[str]) -> list[np.ndarray]:
+        return [self.embed(t) for t in texts]
+
 
 _TOKEN = re.compile(r"\w+", re.UNICODE)
 
@@ -93,7 +102,35 @@ class RetryPolicy:
         return min(self.max_wait, max(self.min_wait, self.multiplier * 2.0**attempt))
 
 
-def embed_one(embedder: Embedder, text: str | None, policy: RetryPolicy):
+@dataclass
+class RequestBudget:
+    """At most ``per_second`` requests in any second, from ``callers`` tasks at a time.
+
+    Each task keeps to its share by leaving a fixed time between its requests,
+    so tasks need not know of each other.  Retries count as requests.  Turn off
+    speculative execution, which would run a caller twice.
+    """
+
+    per_second: float
+    callers: int = 4
+
+    def pace(self) -> Callable[[], None]:
+        """A function that a task calls before each request; it waits for the task's turn."""
+        gap, due = self.callers / self.per_second, time.monotonic() + self.callers / self.per_second
+
+        def turn() -> None:
+            nonlocal due
+            time.sleep(max(0.0, due - time.monotonic()))
+            due = time.monotonic() + gap
+
+        return turn
+
+
+def _at_once() -> None:
+    """No need to wait for a turn."""
+
+
+def embed_one(embedder: Embedder, text: str | None, policy: RetryPolicy, turn: Callable[[], None] = _at_once):
     """(status, attempts, vector) for one text.
 
     'empty' for a missing or empty text (no call); 'ok' on success;
@@ -104,6 +141,7 @@ def embed_one(embedder: Embedder, text: str | None, policy: RetryPolicy):
         return "empty", 0, None
     payload = text.replace("\n", " ") if embedder.flatten_newlines else text
     for attempt in range(1, policy.attempts + 1):
+        turn()
         try:
             return "ok", attempt, np.asarray(embedder.embed(payload), dtype=np.float32)
         except RateLimitError:
@@ -115,24 +153,56 @@ def embed_one(embedder: Embedder, text: str | None, policy: RetryPolicy):
     return "skipped", policy.attempts, None
 
 
+def embed_batch(embedder: Embedder, texts: list[str | None], policy: RetryPolicy, turn: Callable[[], None] = _at_once) -> list[tuple]:
+    """:func:`embed_one` for every text, with one request for all of them.
+
+    If the request fails for another reason than the rate limit, the texts are
+    sent one by one, so that only those at fault fall back.
+    """
+    asked = [i for i, t in enumerate(texts) if t]
+    out: list[tuple] = [("empty", 0, None)] * len(texts)
+    payloads = [texts[i].replace("\n", " ") if embedder.flatten_newlines else texts[i] for i in asked]
+    for attempt in range(1, policy.attempts + 1) if asked else ():
+        turn()
+        try:
+            found = [("ok", attempt, np.asarray(v, dtype=np.float32)) for v in embedder.embed_many(payloads)]
+        except RateLimitError:
+            found = [("skipped", attempt, None)] * len(asked)
+            if attempt < policy.attempts:
+                policy.sleep(policy.wait(attempt))
+                continue
+        except Exception:
+            found = [embed_one(embedder, texts[i], policy, turn) for i in asked]
+        for i, result in zip(asked, found, strict=True):
+            out[i] = result
+        break
+    return out
+
+
 def embed_texts(
     texts: DataFrame,
     embedder: Embedder | None = None,
     policy: RetryPolicy | None = None,
     text_col: str = "combined",
+    budget: RequestBudget | None = None,
 ) -> DataFrame:
     """Embed each row's text once: (text_hash, model, status, attempts, embedding).
 
     ``texts`` should already be distinct by text; the work is spread over
-    its partitions in Arrow batches.
+    its partitions in Arrow batches, or over the budget's callers if there is one.
     """
     emb = embedder or HashingEmbedder()
     pol = policy or RetryPolicy()
     src = texts.select(text_hash(F.col(text_col)).alias("text_hash"), F.col(text_col).alias("_text"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        turn = budget.pace() if budget else _at_once
         for pdf in batches:
-            rows = [embed_one(emb, t, pol) for t in pdf["_text"]]
+            sent = pdf["_text"].tolist()
+            if emb.batch > 1:
+                rows = [r for at in range(0, len(sent), emb.batch) for r in embed_batch(emb, sent[at : at + emb.batch], pol, turn)]
+            else:
+                rows = [embed_one(emb, t, pol, turn) for t in sent]
             yield pd.DataFrame(
                 {
                     "text_hash": pdf["text_hash"].where(pdf["text_hash"].notna(), ""),
@@ -143,7 +213,7 @@ def embed_texts(
                 }
             )
 
-    return src.mapInPandas(run, EMBED_SCHEMA)
+    return (src.repartition(budget.callers) if budget else src).mapInPandas(run, EMBED_SCHEMA)
 
 
 def hourly_vector_mean(df: DataFrame, keys, vector_col: str = "embedding") -> DataFrame:

@@ -12,6 +12,7 @@ from newspulse.operators.embeddings import (
     EMBED_SCHEMA,
     Embedder,
     HashingEmbedder,
+    RequestBudget,
     RetryPolicy,
     embed_texts,
     text_hash,
@@ -54,6 +55,7 @@ def embed_pending(
     policy: RetryPolicy | None = None,
     now: datetime | None = None,
     texts_per_commit: int = TEXTS_PER_COMMIT,
+    budget: RequestBudget | None = None,
 ) -> DataFrame:
     """Embed the texts not yet stored and commit the successful vectors.
 
@@ -69,7 +71,7 @@ def embed_pending(
     path = run_dir(store.spark, "embedding_results")
     for part in range(parts):
         some = pend.where(F.pmod(F.xxhash64("text_hash"), F.lit(parts)) == part)
-        embed_texts(some, emb, policy).write.parquet(f"{path}/{part}")
+        embed_texts(some, emb, policy, budget=budget).write.parquet(f"{path}/{part}")
         done = store.spark.read.schema(EMBED_SCHEMA).parquet(f"{path}/{part}")
         store.append(done.where(F.col("status") == "ok"), now or _now())
     return store.spark.read.schema(EMBED_SCHEMA).parquet(*(f"{path}/{part}" for part in range(parts)))

@@ -21,7 +21,7 @@ from newspulse.ml.models import (
     score,
     validation_rows,
 )
-from newspulse.ml.network import trained_epochs
+from newspulse.ml.network import Network, trained_together
 from newspulse.params import DEFAULT_AS_OF, DEFAULT_HOURS, NewsWindow
 from newspulse.operators.splits import chronological_split
 from newspulse.plans.features import feature_vectors, model_rows, named_model_rows
@@ -197,29 +197,24 @@ def tune_network(
 ) -> DataFrame:
     """Search sampled network configurations with median pruning; report each trial and the best.
 
-    Each trial trains in stages up to the checkpoints of ``TUNE_CHECKPOINTS``
-    and is pruned when its validation accuracy at a checkpoint is below the
-    median of earlier trials at that checkpoint.
+    All trials learn in the same passes over the rows.  At every checkpoint of
+    ``TUNE_CHECKPOINTS`` but the last, those below the median are pruned.
     """
     rows = split_model_rows(spark, data_dir, NewsWindow(as_of, hours))
     train = rows.where(F.col("split") == "train")
     fit_rows, val_rows = validation_rows(train)
     width = len(fit_rows.select("features").first()["features"])
-    seen: dict[int, list[float]] = {c: [] for c in TUNE_CHECKPOINTS}
+    configs = {c["trial"]: c for c in sample_configs(trials, seed)}
+    living = {k: Network((width, *[c["width"]] * c["depth"], 2), c["learning_rate"], c["dropout"]) for k, c in configs.items()}
     results = []
-    for cfg in sample_configs(trials, seed):
-        layers = [width, *[cfg["width"]] * cfg["depth"], 2]
-        trained = trained_epochs(fit_rows, val_rows, layers, cfg["learning_rate"], cfg["dropout"], seed)
-        pruned = False
-        for epoch, (_, acc) in zip(range(1, TUNE_CHECKPOINTS[-1] + 1), trained):
-            if epoch not in TUNE_CHECKPOINTS:
-                continue
-            prior = sorted(seen[epoch])
-            seen[epoch].append(acc)
-            if prior and acc < prior[len(prior) // 2] and epoch != TUNE_CHECKPOINTS[-1]:
-                pruned = True
-                break
-        results.append((cfg["trial"], cfg["width"], cfg["depth"], float(cfg["dropout"]), float(cfg["learning_rate"]), epoch, acc, pruned))
+    for epoch, after in enumerate(trained_together(fit_rows, val_rows, living, seed), 1):
+        last = epoch == TUNE_CHECKPOINTS[-1]
+        middle = sorted(accuracy for _, accuracy in after.values())[len(after) // 2]
+        for trial, (_, accuracy) in after.items():
+            if last or (epoch in TUNE_CHECKPOINTS and accuracy < middle):
+                c = configs[trial]
+                results.append((trial, c["width"], c["depth"], float(c["dropout"]), float(c["learning_rate"]), epoch, accuracy, not last))
+                del living[trial]
     finished = [r for r in results if not r[7]]
     best = max(finished, key=lambda r: (r[6], -r[0]))[0] if finished else None
     schema = StructType(
@@ -234,7 +229,7 @@ def tune_network(
             StructField("pruned", BooleanType()),
         ]
     )
-    return spark.createDataFrame(results, schema).withColumn("is_best", F.col("trial") == F.lit(best))
+    return spark.createDataFrame(sorted(results), schema).withColumn("is_best", F.col("trial") == F.lit(best))
 
 
 def quantile_return_forecast(
