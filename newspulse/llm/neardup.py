@@ -11,8 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newspulse.llm.graph import components
-from newspulse.llm.shingles import signatures, similarity, weighted_shingles
+from newspulse.llm.shingles import pairs_in_reach, signatures, similarity, weighted_shingles
+from newspulse.operators.graph import components
 
 BANDS, ROWS = 30, 6
 BLOCK = 256
@@ -111,21 +111,18 @@ def _verify(least: float):
 def _missed_links(block: pd.DataFrame, least: float) -> list[tuple[int, int]]:
     """Classes that a link between a searching and another row of ``block`` connects.
 
-    Pairs of different classes are checked on their shingles, the most alike
-    by estimate first, unless links found before already connect them.
+    Pairs of different classes that share enough rare shingles are checked on all
+    their shingles, the most alike by estimate first, unless links found before
+    already connect them.
     """
     names, own = np.unique(block["class"], return_inverse=True)
     signature = np.frombuffer(b"".join(block["signature"]), "<u2").reshape(len(block), -1)
     shingles = [np.frombuffer(s, "<u8") for s in block["shingles"]]
     counts = [np.frombuffer(c, "<i4") for c in block["counts"]]
     searching = block["searching"].to_numpy(bool)
-    others = np.flatnonzero(~searching)
-    pairs = []
-    for row in np.flatnonzero(searching):
-        near = (signature[others] == signature[row]).mean(1)
-        hit = (near >= least - MARGIN) & (own[others] != own[row])
-        pairs.append(np.c_[near[hit], np.full(hit.sum(), row), others[hit]])
-    pairs = np.concatenate(pairs) if pairs else np.empty((0, 3))
+    row, other = np.nonzero(pairs_in_reach(shingles, counts, least) & searching[:, None] & ~searching & (own[:, None] != own))
+    near = np.array([(signature[a] == signature[b]).mean() for a, b in zip(row, other)])
+    pairs = np.c_[near, row, other][near >= least - MARGIN]
     found = []
     for a, b in pairs[np.argsort(-pairs[:, 0], kind="stable"), 1:].astype(int):
         if own[a] != own[b] and similarity(shingles[a], counts[a], shingles[b], counts[b]) >= least:

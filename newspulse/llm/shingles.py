@@ -102,3 +102,36 @@ def similarity(a: np.ndarray, x: np.ndarray, b: np.ndarray, y: np.ndarray) -> fl
     ratio, which = np.unique(x / y, return_inverse=True)
     scale = np.array([np.maximum(x, r * y).sum() + only_x + r * only_y for r in ratio])
     return float((x / scale[which]).sum())
+
+
+def pairs_in_reach(shingles: list[np.ndarray], counts: list[np.ndarray], least: float) -> np.ndarray:
+    """A matrix that is true for every two texts whose ``similarity`` can be ``least`` or more.
+
+    If common shingles hold the shares P and Q of two texts' weights, their
+    similarity is at most 1 / (1/P + 1/Q - 1).  So both shares are at least
+    ``least``, and one is at least 2 * least / (1 + least).  With every text's
+    shingles in one order, the first common one then comes before the rest of
+    these shares: in the first fifth of either text and the first ninth of one,
+    for 0.8.  Rare shingles go first, so that pages of one template, alike in
+    most but not enough of their words, do not meet.
+    """
+    n = len(shingles)
+    row = np.repeat(np.arange(n), [len(s) for s in shingles])
+    weight = np.concatenate([c / c.sum() for c in counts])
+    _, value, texts = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
+    order = np.lexsort((value, texts[value], row))
+    row, weight, value = row[order], weight[order], value[order]
+    before = np.cumsum(weight) - weight - row
+    wide = (before <= 1 - least + 1e-6) & (texts[value] > 1)
+    row, value, near = row[wide], value[wide], before[wide] <= (1 - least) / (1 + least) + 1e-6
+    value = np.unique(value, return_inverse=True)[1]
+    order = np.argsort(value, kind="stable")
+    row, value, near = row[order], value[order], near[order]
+    reach = np.zeros((n, n), bool)
+    for start in range(0, int(value.max(initial=-1)) + 1, 4096):
+        part = slice(*np.searchsorted(value, (start, start + 4096)))
+        has = np.zeros((2, n, 4096), np.float32)
+        has[0, row[part], value[part] - start] = 1
+        has[1, row[part], value[part] - start] = near[part]
+        reach |= has[1] @ has[0].T > 0
+    return reach | reach.T

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from newspulse.llm import idcoder, neardup, pieces, queries, tokenfiles, topk, warc
 from newspulse.llm.graph import components
-from newspulse.llm.shingles import signatures, similarity, weighted_shingles
+from newspulse.llm.shingles import pairs_in_reach, signatures, similarity, weighted_shingles
 
 DOCS = "doc_id long, text string, words string, id int"
 
@@ -206,3 +206,32 @@ def test_archived_pages_match_their_table(spark, sf001):
         revisit = before != r["page_id"]
         want[r["page_id"]] = (len(payload), digest, "revisit" if revisit else "response", before if revisit else None)
     assert {r["page_id"]: tuple(r)[1:] for r in queries.archived_pages(spark, sf001).collect()} == want
+
+
+def _shingles_of(texts):
+    text, shingle, count, _ = weighted_shingles(texts)
+    ends = np.searchsorted(text, np.arange(1, len(texts)))
+    return np.split(shingle, ends), np.split(count, ends)
+
+
+def test_rare_shingles_lose_no_similar_pair():
+    draw = np.random.default_rng(3)
+    for vocabulary in (4, 40, 4000) * 4:
+        page = [f"w{i}" for i in draw.integers(0, vocabulary, draw.integers(1, 150))]
+        texts = []
+        for _ in range(30):
+            words = list(page)
+            for at in draw.integers(0, len(words), draw.integers(0, 6)):
+                words[at:at + 1] = [[f"x{at}"], words[at:at + 8] * 2, []][at % 3]
+            texts.append(" ".join(words) or "empty")
+        shingles, counts = _shingles_of(texts)
+        reach = pairs_in_reach(shingles, counts, 0.8)
+        alike = [(a, b) for a in range(30) for b in range(a) if similarity(shingles[a], counts[a], shingles[b], counts[b]) >= 0.8]
+        assert all(reach[a, b] and reach[b, a] for a, b in alike)
+
+
+def test_pages_of_one_template_do_not_meet():
+    template = " ".join(f"t{i}" for i in range(420))
+    shingles, counts = _shingles_of([f"{template} " + " ".join(f"page{k}word{i}" for i in range(78)) for k in range(50)])
+    assert similarity(shingles[0], counts[0], shingles[1], counts[1]) > 0.7
+    assert not (pairs_in_reach(shingles, counts, 0.8) & ~np.eye(50, dtype=bool)).any()
