@@ -39,8 +39,8 @@ def record_stories(records: DataFrame, hours: int = LINK_HOURS) -> DataFrame:
 
     Three shared names are a key like any other, so no two records are compared.
     To keep the number of such keys low, records with the same names and nearly
-    the same time become one first, and names that nothing else has are left out;
-    a record has as many keys as its remaining names have threes.
+    the same time become one first, and names and pairs of names that nothing else
+    has are left out; a record has as many keys as the rest has threes.
     """
     gap = hours * 3600
     time = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', record_time)")
@@ -57,11 +57,10 @@ def record_stories(records: DataFrame, hours: int = LINK_HOURS) -> DataFrame:
     spans = spans.select("id", "start", "end", F.explode("names").alias("name")).checkpoint()
     shared = spans.groupBy("name").count().where("count > 1").select("name")
     spans = spans.join(shared, "name").groupBy("id", "start", "end").agg(F.array_sort(F.collect_set("name")).alias("names"))
-    threes = (
-        spans.select("*", F.posexplode("names").alias("i", "x"))
-        .select("*", F.explode(F.slice("names", F.col("i") + 2, F.size("names"))).alias("y"))
-        .select("id", "start", "end", "x", "y", F.explode(F.filter("names", lambda z: z > F.col("y"))).alias("z"))
-    )
+    pairs = spans.select("*", F.posexplode("names").alias("i", "x")).select("*", F.posexplode(F.slice("names", F.col("i") + 2, F.size("names"))).alias("j", "y"))
+    pairs = pairs.select("id", "start", "end", "x", "y", F.slice("names", F.col("i") + F.col("j") + 3, F.size("names")).alias("rest")).where(F.size("rest") > 0)
+    common = pairs.groupBy("x", "y").count().where("count > 1").select("x", "y")
+    threes = pairs.join(common, ["x", "y"]).select("id", "start", "end", "x", "y", F.explode("rest").alias("z"))
     by_names = links_in_time(threes, ["x", "y", "z"], gap)
 
     roots = components(by_address.unionAll(equal).unionAll(by_names)).select(F.col("node").alias("GKGRECORDID"), F.col("root").alias("story"))
