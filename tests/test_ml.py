@@ -115,6 +115,16 @@ def test_quantile_fit_reaches_the_minimum(spark):
         assert pinball_total(df, b, q) <= best * (1 + 1e-4)
 
 
+def test_quantile_fit_of_small_returns_with_outliers(spark):
+    rng = np.random.default_rng(5)
+    x, y = rng.normal(size=(2000, 2)), 1e-3 * rng.standard_t(2, size=2000)
+    df = spark.createDataFrame([(r.tolist(), float(v)) for r, v in zip(x, y)], "features array<double>, target double")
+    for q, b in fit_quantiles(df).items():
+        # At the minimum a hyperplane passes through three rows and leaves a share q of the rows below it.
+        r = y - b[0] - x @ b[1:]
+        assert np.sum(np.abs(r) < 1e-9) == 3 and abs(np.mean(r < 0) - q) <= 3 / 2000
+
+
 def _brute_shap(tree, x, d):
     """Exact Shapley values with path-dependent conditional expectations, by enumerating subsets."""
     from math import factorial
