@@ -7,12 +7,8 @@ better one arrives, the event leaves its old hour and enters the new one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from newspulse.functions.timecodes import compact_hour
@@ -40,12 +36,6 @@ SELECT country, hour, count(*) AS event_count, CAST(coalesce(sum(NumMentions), 0
 FROM ranked WHERE place = 1 GROUP BY country, hour
 """
 
-# NULL ranks lowest, so it travels as the lowest value of its type.
-NO_COUNT, NO_TONE = -(1 << 63), float("-inf")
-# What makes one copy better than another, in this order.
-RANK = ("added", "loaded", "mentions", "tone")
-STATE = "added long, loaded int, mentions long, tone double, first_hour long"
-CHANGE = "country string, GlobalEventID long, left_hour long, added long, mentions long, tone double, moved boolean"
 KEPT = (
     StructType()
     .add("country", "string")
@@ -69,41 +59,18 @@ HOURS = (
 )
 
 
-def _keep_best_copy(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Tell which copy of an event counts in a country from now on, if that has changed."""
-    before = tuple(state.get) if state.exists else None
-    best, first_hour = (before[:4], before[4]) if before else (None, None)
-    for frame in frames:
-        top = max(zip(*(frame[c].tolist() for c in RANK)))
-        first = int(frame["added"].min()) // 10_000
-        best = top if best is None else max(best, top)
-        first_hour = first if first_hour is None else min(first_hour, first)
-    now = (*best, first_hour)
-    if now != before:
-        state.update(now)
-        hour = best[0] // 10_000
-        left = before[0] // 10_000 if before else hour
-        row = (*key, left, best[0], best[2], best[3], first_hour != hour)
-        yield pd.DataFrame([row], columns=[c.split()[0] for c in CHANGE.split(", ")])
-
-
 def best_copies(events: DataFrame, countries: DataFrame) -> DataFrame:
-    """Changes of the copies that count, from a stream of event copies.
+    """The copy that counts of every event that a micro-batch brings, from a stream of event copies.
 
     Of the copies that match a country, the one added last counts; ties go to the
-    latest load, then to more mentions, then to the higher tone.  All of this is
-    a maximum, so the order of arrival does not matter and repeats change nothing.
+    latest load, then to more mentions, then to the higher tone, and NULL ranks
+    lowest.  All of this is a maximum, so the order of arrival does not matter and
+    repeats change nothing.  ``days`` are all days that the event has been in.
     """
-    copies = match_countries(events, countries).select(
-        "country",
-        "GlobalEventID",
-        F.col("DATEADDED").alias("added"),
-        F.coalesce(F.unix_date("ingest_date"), F.lit(-(1 << 31))).alias("loaded"),
-        F.coalesce("NumMentions", F.lit(NO_COUNT)).alias("mentions"),
-        F.coalesce(nan_to_null(F.col("AvgTone")), F.lit(NO_TONE)).alias("tone"),
-    )
-    return copies.groupBy("country", "GlobalEventID").applyInPandasWithState(
-        _keep_best_copy, CHANGE, STATE, "update", GroupStateTimeout.NoTimeout
+    hour = compact_hour(F.col("DATEADDED"))
+    rank = F.struct(F.col("DATEADDED").alias("added"), "ingest_date", "NumMentions", nan_to_null(F.col("AvgTone")).alias("tone"))
+    return match_countries(events, countries).groupBy("country", "GlobalEventID").agg(
+        F.max(rank).alias("best"), F.min(hour).alias("first_hour"), F.collect_set(F.to_date(hour)).alias("days")
     )
 
 
@@ -113,7 +80,7 @@ def _replace_events(stored: DataFrame, change: DataFrame) -> DataFrame:
 
 
 def run_corrected_rollup(
-    spark: SparkSession, source_dir: str, countries: DataFrame, target_dir: str, checkpoint_dir: str, files_per_batch: int = 32
+    spark: SparkSession, source_dir: str, countries: DataFrame, target_dir: str, checkpoint_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep ``target_dir`` equal to the hourly totals of the copies that count so far.
 
@@ -121,31 +88,29 @@ def run_corrected_rollup(
     totals, both by day.  A micro-batch rewrites the days that its
     events leave or enter, and nothing else; it removes and adds events by id,
     so a batch that is run again after a failure changes nothing.  An event that
-    leaves a day stays there as a mark that it is gone, which keeps its last
-    hour known when that becomes empty.
+    leaves a day stays there as a mark that it is gone, so that a day which
+    becomes empty is written too.
     """
     events_dir, hours_dir = f"{target_dir}/events", f"{target_dir}/hours"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.checkpoint()
-        added, left = compact_hour(F.col("added")), compact_hour(F.col("left_hour") * 10_000)
+        batch = batch.withColumn("hour", compact_hour(F.col("best.added"))).withColumn("day", F.to_date("hour")).checkpoint()
+        if not batch.take(1):
+            return
+        key = ["country", "GlobalEventID"]
         entered = batch.select(
-            "country",
-            "GlobalEventID",
-            added.alias("hour"),
-            F.when(F.col("mentions") != NO_COUNT, F.col("mentions")).alias("mentions"),
-            F.when(F.col("tone") != NO_TONE, F.col("tone")).alias("tone"),
-            "moved",
+            *key,
+            "hour",
+            F.col("best.NumMentions").alias("mentions"),
+            F.col("best.tone").alias("tone"),
+            (F.col("first_hour") != F.col("hour")).alias("moved"),
             F.lit(False).alias("gone"),
-            F.to_date(added).alias("day"),
+            "day",
         )
-        other_day = batch.where(F.to_date(left) != F.to_date(added))
-        gone = other_day.select("country", "GlobalEventID", left.alias("hour"), F.lit(True).alias("gone"), F.to_date(left).alias("day"))
-        change = entered.unionByName(gone, allowMissingColumns=True).checkpoint()
-        if not change.take(1):
-            return
-        upsert_partitions(spark, events_dir, KEPT, change, ["day"], _replace_events)
-        days = [r["day"] for r in change.select("day").distinct().collect()]
+        left = batch.select(*key, F.explode(F.array_remove("days", F.col("day"))).alias("day"))
+        gone = left.withColumns({"hour": F.col("day").cast("timestamp_ntz"), "gone": F.lit(True)})
+        upsert_partitions(spark, events_dir, KEPT, entered.unionByName(gone, allowMissingColumns=True), ["day"], _replace_events)
+        days = [r["day"] for r in batch.select(F.explode("days").alias("day")).distinct().collect()]
         kept = read_table(spark, events_dir, KEPT).where(F.col("day").isin(days))
         here = ~F.col("gone")
         hours = kept.groupBy("country", "day", "hour").agg(

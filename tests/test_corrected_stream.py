@@ -2,13 +2,16 @@
 
 import random
 from datetime import date
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from newspulse.operators.events import market_countries
 from newspulse.schemas import NEWS_EVENTS
 from newspulse.sources import tables
 from newspulse.streaming.corrections import CORRECTED_HOURS_SQL, run_corrected_rollup
+from newspulse.streaming.news import run_hourly_rollup
 from tests.oracle import assert_same
 
 
@@ -41,3 +44,14 @@ def test_an_event_leaves_its_hour(spark, tmp_path):
     assert arrive((1, 20240102001500, 7, 2.0)) == [(1, 10, 1, 0, None, 0), (2, 0, 1, 7, 2.0, 1)]
     # The last event of the day leaves it, and an older copy of the other changes no total.
     assert arrive((2, 20240102234500, 1, 4.0), (1, 20240101104500, 9, 9.0)) == [(2, 0, 1, 7, 2.0, 1), (2, 23, 1, 1, 4.0, 1)]
+
+
+@pytest.mark.parametrize("run", [run_corrected_rollup, run_hourly_rollup])
+def test_many_small_files_are_one_batch(spark, tmp_path, run):
+    landing, target, ckpt = (str(tmp_path / x) for x in ("landing", "table", "ckpt"))
+    countries = spark.createDataFrame([("FR",)], "country string")
+    rows = [{"GlobalEventID": i, "DATEADDED": 20240101101500, "ingest_date": date(2024, 1, 3), "ActionGeo_CountryCode": "FR"} for i in range(40)]
+    spark.createDataFrame(rows, NEWS_EVENTS).repartitionByRange(40, "GlobalEventID").write.parquet(landing)
+    assert len(list(Path(landing).glob("*.parquet"))) > 32
+    assert [r["event_count"] for r in run(spark, landing, countries, target, ckpt).collect()] == [40]
+    assert [p.name for p in (Path(ckpt) / "commits").glob("[0-9]*")] == ["0"]
