@@ -23,6 +23,10 @@ from pyspark.sql.types import ArrayType, FloatType, IntegerType, StringType, Str
 DEFAULT_MODEL = "text-embedding-3-small"
 DEFAULT_DIM = 1536
 
+# A task holds the vectors of about this many texts at a time: an Arrow batch of
+# texts is small, but its vectors are not.
+TEXTS_AT_ONCE = 256
+
 EMBED_SCHEMA = StructType(
     [
         StructField("text_hash", StringType(), False),
@@ -197,7 +201,8 @@ def embed_texts(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         turn = budget.pace() if budget else _at_once
-        for pdf in batches:
+        size = max(TEXTS_AT_ONCE // emb.batch, 1) * emb.batch
+        for pdf in (batch[at : at + size] for batch in batches for at in range(0, len(batch), size)):
             sent = pdf["_text"].tolist()
             if emb.batch > 1:
                 rows = [r for at in range(0, len(sent), emb.batch) for r in embed_batch(emb, sent[at : at + emb.batch], pol, turn)]
@@ -209,7 +214,7 @@ def embed_texts(
                     "model": emb.model,
                     "status": [r[0] for r in rows],
                     "attempts": [r[1] for r in rows],
-                    "embedding": [None if r[2] is None else r[2].tolist() for r in rows],
+                    "embedding": [r[2] for r in rows],
                 }
             )
 
