@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StringType, StructField, StructType, TimestampNTZType
 
 from newspulse.functions.timecodes import ntz_literal
+from newspulse.operators.joins import bounded_broadcast
 
 STORE_SCHEMA = StructType(
     [
@@ -41,51 +42,59 @@ class EmbeddingStore:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _exists(self) -> bool:
+    def _commits(self) -> int:
         fs, p, _ = _fs(self.spark, self.path)
-        if not fs.exists(p):
-            return False
-        return any(st.getPath().getName().startswith("commit=") for st in fs.listStatus(p))
+        return sum(st.getPath().getName().startswith("commit=") for st in fs.listStatus(p)) if fs.exists(p) else 0
+
+    def _rows(self, model: str | None = None) -> DataFrame:
+        """The rows of all commits, with the name of their commit."""
+        schema = StructType([*STORE_SCHEMA, StructField("commit", StringType())])
+        if not self._commits():
+            return self.spark.createDataFrame([], schema)
+        raw = self.spark.read.schema(schema).option("basePath", self.path).parquet(f"{self.path}/commit=*")
+        return raw if model is None else raw.where(F.col("model") == F.lit(model))
 
     def read(self, model: str | None = None) -> DataFrame:
-        """One row per key: the earliest-written vector."""
-        if not self._exists():
-            return self.spark.createDataFrame([], STORE_SCHEMA)
-        raw = self.spark.read.schema(STORE_SCHEMA).parquet(f"{self.path}/commit=*")
-        if model is not None:
-            raw = raw.where(F.col("model") == F.lit(model))
-        first = F.min_by(F.struct("embedding", "written_at"), F.col("written_at"))
-        return (
-            raw.groupBy("text_hash", "model")
-            .agg(first.alias("_v"))
-            .select("text_hash", "model", "_v.embedding", "_v.written_at")
-        )
+        """One row per key: the earliest-written vector.
+
+        No commit has a key twice, and two commits share one only if their appends
+        raced.  The keys alone tell whether that has happened, so vectors are not
+        shuffled to find out.
+        """
+        rows = self._rows(model)
+        if self._commits() > 1:
+            first = F.min(F.struct("written_at", "commit"))
+            keys = rows.groupBy("text_hash", "model").agg(F.count(F.lit(1)).alias("_n"), first.alias("_first")).where("_n > 1").drop("_n")
+            if keys.take(1):
+                rows = rows.join(bounded_broadcast(keys), ["text_hash", "model"], "left")
+                rows = rows.where(F.col("_first").isNull() | (F.col("_first") == F.struct("written_at", "commit")))
+        return rows.select(*STORE_SCHEMA.fieldNames())
 
     def keys(self, model: str | None = None) -> DataFrame:
-        return self.read(model).select("text_hash", "model")
+        return self._rows(model).select("text_hash", "model").distinct()
 
     def append(self, batch: DataFrame, written_at: datetime) -> int:
         """Add the batch's keys not yet stored; returns the number of rows committed.
 
         ``batch`` holds (text_hash, model, embedding); only successful vectors
-        belong here.  Keys already stored keep their vector and time.
+        belong here.  Keys already stored keep their vector and time.  The batch
+        is written as it comes and only its keys are compared; it is written
+        again without the surplus rows if it has any.
         """
-        new = (
-            batch.select("text_hash", "model", "embedding")
-            .where(F.col("embedding").isNotNull())
-            .groupBy("text_hash", "model")
-            # Rows sharing a key embed the same text, so any one of them will do.
-            .agg(F.first("embedding", ignorenulls=True).alias("embedding"))
-        )
-        if self._exists():
-            new = new.join(self.keys(), ["text_hash", "model"], "left_anti")
-        new = new.withColumn("written_at", ntz_literal(written_at))
+        key = ["text_hash", "model"]
         commit = uuid.uuid4().hex
         staging = f"{self.path}/_staging/{commit}"
+        new = batch.select(*key, "embedding").where(F.col("embedding").isNotNull()).withColumn("written_at", ntz_literal(written_at))
         new.write.mode("errorifexists").parquet(staging)
-        count = self.spark.read.parquet(staging).count()
+        staged = self.spark.read.schema(STORE_SCHEMA).parquet(staging)
+        fresh = staged.select(*key).distinct().join(self.keys(), key, "left_anti")
+        count = fresh.count()
         if count == 0:
             return 0
+        if count < staged.count():
+            staging += "-new"
+            # Rows sharing a key embed the same text, so any one of them will do.
+            staged.join(fresh, key, "left_semi").dropDuplicates(key).write.mode("errorifexists").parquet(staging)
         fs, src, jvm = _fs(self.spark, staging)
         dst = jvm.org.apache.hadoop.fs.Path(f"{self.path}/commit={commit}")
         if not fs.rename(src, dst):

@@ -1,6 +1,7 @@
 """Embedding store, stage cache, retry policy, ingest quarantine and streaming restart."""
 
 import os
+import shutil
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -60,6 +61,21 @@ def test_store_append_is_idempotent(spark, tmp_path):
     assert len(rows) == 2 and {r["written_at"] for r in rows} == {datetime(2024, 1, 1)}
 
 
+def test_store_moves_no_vectors_to_compare_keys(spark, tmp_path):
+    batch = lambda *keys: spark.createDataFrame([(k, "m", [1.0, v]) for k, v in keys], "text_hash string, model string, embedding array<float>")
+    store = EmbeddingStore(spark, str(tmp_path / "store"))
+    assert store.append(batch(("a", 1.0), ("b", 2.0), ("b", 2.0)), datetime(2024, 1, 1)) == 2
+    assert store.append(batch(("b", 9.0), ("c", 3.0)), datetime(2024, 1, 2)) == 1
+    assert "Exchange" not in store.read()._jdf.queryExecution().toString()
+    # A commit that raced: its copy of "a" is later and does not count.
+    raced = EmbeddingStore(spark, str(tmp_path / "other"))
+    raced.append(batch(("a", 7.0), ("d", 4.0)), datetime(2024, 1, 3))
+    [commit] = (tmp_path / "other").glob("commit=*")
+    shutil.copytree(commit, tmp_path / "store" / commit.name)
+    assert {r["text_hash"]: r["embedding"][1] for r in store.read().collect()} == {"a": 1.0, "b": 2.0, "c": 3.0, "d": 4.0}
+    assert store.read().count() == store.keys().count() == 4
+
+
 def test_stage_cache_expiry(spark, tmp_path):
     cache = StageCache(spark, str(tmp_path / "cache"))
     t0 = datetime(2024, 4, 1)
