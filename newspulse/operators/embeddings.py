@@ -15,7 +15,9 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, IntegerType, StringType, StructField, StructType
@@ -37,6 +39,32 @@ EMBED_SCHEMA = StructType(
     ]
 )
 
+# The same with each vector in the column that takes less space: a vector that is
+# mostly zeros is in ``sparse``, and ``embedding`` is NULL.
+SPARSE = StructField("sparse", VectorUDT(), True)
+PACKED_SCHEMA = StructType([*EMBED_SCHEMA, SPARSE])
+_FLOATS = pa.list_(pa.float32())
+_SPARSE = pa.struct([("type", pa.int8()), ("size", pa.int32()), ("indices", pa.list_(pa.int32())), ("values", pa.list_(pa.float64()))])
+
+
+def _packed(vectors: list[np.ndarray | None]) -> list[pa.Array]:
+    """The columns ``embedding`` and ``sparse`` of some vectors."""
+    dense, sparse = list(vectors), [None] * len(vectors)
+    for i, vector in enumerate(vectors):
+        if vector is not None and 3 * len(at := np.flatnonzero(vector)) < len(vector):
+            dense[i] = None
+            sparse[i] = {"type": 0, "size": len(vector), "indices": at.astype(np.int32), "values": vector[at].astype(np.float64)}
+    return [pa.array(dense, _FLOATS), pa.array(sparse, _SPARSE)]
+
+
+def unpacked(df: DataFrame) -> DataFrame:
+    """``df`` with every vector whole in ``embedding``, without ``sparse``.
+
+    Joins, shuffles and sorts move far less if they come before this.
+    """
+    filled = F.when(F.col("sparse").isNotNull(), vector_to_array("sparse", "float32")).otherwise(F.col("embedding"))
+    return df.withColumn("embedding", filled).drop("sparse")
+
 
 def text_hash(text: Column) -> Column:
     """SHA-256 hex of a text: the store key, with the model name."""
@@ -69,6 +97,8 @@ class Embedder:
 
 
 _TOKEN = re.compile(r"\w+", re.UNICODE)
+# An embedder remembers the hashes of about this many words.
+KNOWN_WORDS = 200_000
 
 
 @dataclass
@@ -81,11 +111,18 @@ class HashingEmbedder(Embedder):
     model: str = DEFAULT_MODEL
     dim: int = DEFAULT_DIM
     flatten_newlines: bool = True
+    _hashes: dict[str, int] = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    def _hash(self, word: str) -> int:
+        if len(self._hashes) >= KNOWN_WORDS:
+            self._hashes.clear()
+        self._hashes[word] = h = int.from_bytes(hashlib.blake2b(word.encode("utf-8"), digest_size=8).digest(), "little")
+        return h
 
     def embed(self, text: str) -> np.ndarray:
         v = np.zeros(self.dim, dtype=np.float64)
         for tok in _TOKEN.findall(text.lower()):
-            h = int.from_bytes(hashlib.blake2b(tok.encode("utf-8"), digest_size=8).digest(), "little")
+            h = self._hashes.get(tok) or self._hash(tok)
             v[h % self.dim] += 1.0 if (h >> 63) & 1 else -1.0
         n = np.linalg.norm(v)
         return (v / n if n else v).astype(np.float32)
@@ -190,7 +227,18 @@ def embed_texts(
     text_col: str = "combined",
     budget: RequestBudget | None = None,
 ) -> DataFrame:
-    """Embed each row's text once: (text_hash, model, status, attempts, embedding).
+    """Embed each row's text once: (text_hash, model, status, attempts, embedding)."""
+    return unpacked(embed_packed(texts, embedder, policy, text_col, budget)).select(*EMBED_SCHEMA.fieldNames())
+
+
+def embed_packed(
+    texts: DataFrame,
+    embedder: Embedder | None = None,
+    policy: RetryPolicy | None = None,
+    text_col: str = "combined",
+    budget: RequestBudget | None = None,
+) -> DataFrame:
+    """:func:`embed_texts` with packed vectors (``PACKED_SCHEMA``), for writing or joining.
 
     ``texts`` should already be distinct by text; the work is spread over
     its partitions in Arrow batches, or over the budget's callers if there is one.
@@ -199,26 +247,27 @@ def embed_texts(
     pol = policy or RetryPolicy()
     src = texts.select(text_hash(F.col(text_col)).alias("text_hash"), F.col(text_col).alias("_text"))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = budget.pace() if budget else _at_once
         size = max(TEXTS_AT_ONCE // emb.batch, 1) * emb.batch
-        for pdf in (batch[at : at + size] for batch in batches for at in range(0, len(batch), size)):
-            sent = pdf["_text"].tolist()
+        for some in (batch.slice(at, size) for batch in batches for at in range(0, batch.num_rows, size)):
+            hashes, sent = (column.to_pylist() for column in some.columns)
             if emb.batch > 1:
                 rows = [r for at in range(0, len(sent), emb.batch) for r in embed_batch(emb, sent[at : at + emb.batch], pol, turn)]
             else:
                 rows = [embed_one(emb, t, pol, turn) for t in sent]
-            yield pd.DataFrame(
-                {
-                    "text_hash": pdf["text_hash"].where(pdf["text_hash"].notna(), ""),
-                    "model": emb.model,
-                    "status": [r[0] for r in rows],
-                    "attempts": [r[1] for r in rows],
-                    "embedding": [r[2] for r in rows],
-                }
-            )
+            statuses, attempts, vectors = zip(*rows)
+            columns = [
+                pa.array([h or "" for h in hashes], pa.string()),
+                pa.array([emb.model] * len(rows), pa.string()),
+                pa.array(statuses, pa.string()),
+                pa.array(attempts, pa.int32()),
+                *_packed(vectors),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
-    return (src.repartition(budget.callers) if budget else src).mapInPandas(run, EMBED_SCHEMA)
+    names = PACKED_SCHEMA.fieldNames()
+    return (src.repartition(budget.callers) if budget else src).mapInArrow(run, PACKED_SCHEMA)
 
 
 def hourly_vector_mean(df: DataFrame, keys, vector_col: str = "embedding") -> DataFrame:
@@ -227,7 +276,7 @@ def hourly_vector_mean(df: DataFrame, keys, vector_col: str = "embedding") -> Da
     ``Summarizer`` aggregates whole vectors (no explode per element), merged
     partially before the shuffle.
     """
-    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.functions import array_to_vector
     from pyspark.ml.stat import Summarizer
 
     v = df.where(F.col(vector_col).isNotNull()).withColumn("_vec", array_to_vector(F.col(vector_col)))

@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 from newspulse.operators.embeddings import (
     DEFAULT_MODEL,
     EMBED_SCHEMA,
+    PACKED_SCHEMA,
     Embedder,
     HashingEmbedder,
     RequestBudget,
     RetryPolicy,
-    embed_texts,
+    embed_packed,
     text_hash,
+    unpacked,
 )
 from newspulse.params import DEFAULT_AS_OF, DEFAULT_HOURS, NewsWindow
 from newspulse.plans.text import JOINED_KEY, summarised_market_news
-from newspulse.session import cut_lineage, run_dir, stable_dir
+from newspulse.session import run_dir, stable_dir, written
 from newspulse.sources.embedding_store import EmbeddingStore
 
 
@@ -28,8 +30,10 @@ def default_store(spark: SparkSession) -> EmbeddingStore:
     return EmbeddingStore(spark, f"{stable_dir(spark)}/embedding_store")
 
 
-# Vectors are stored after about this many texts.
+# Vectors are stored after about this many texts, but in no more commits than this:
+# each commit is compared with all that the store holds.
 TEXTS_PER_COMMIT = 50_000
+COMMITS = 16
 
 
 def _now() -> datetime:
@@ -59,22 +63,26 @@ def embed_pending(
 ) -> DataFrame:
     """Embed the texts not yet stored and commit the successful vectors.
 
-    Texts are dealt by hash into parts of about ``texts_per_commit``, and each
-    part's vectors are stored before the next part starts, so a run that is
-    stopped loses one part at most.  Returns this run's results (text_hash,
+    Texts are dealt by hash into parts of about ``texts_per_commit``, ``COMMITS``
+    parts at most, and each part's vectors are stored before the next part starts,
+    so a run that is stopped loses one part at most.  Texts are written in
+    ``COMMITS`` folders first, and each part reads its own ones only.  Returns this run's results (text_hash,
     model, status, attempts, embedding), which are written before the commit:
     a second use of them never repeats provider calls.
     """
     emb = embedder or HashingEmbedder()
-    pend = cut_lineage(pending_texts(texts, store.keys(emb.model), emb.model))
-    parts = pend.count() // texts_per_commit + 1
     path = run_dir(store.spark, "embedding_results")
+    pend = pending_texts(texts, store.keys(emb.model), emb.model).withColumn("bucket", F.pmod(F.xxhash64("text_hash"), F.lit(COMMITS)).cast("int"))
+    pend.write.partitionBy("bucket").parquet(f"{path}/pending")
+    pend = store.spark.read.schema("text_hash string, combined string, bucket int").parquet(f"{path}/pending")
+    parts = min(pend.count() // texts_per_commit + 1, COMMITS)
+    read = store.spark.read.schema(PACKED_SCHEMA)
     for part in range(parts):
-        some = pend.where(F.pmod(F.xxhash64("text_hash"), F.lit(parts)) == part)
-        embed_texts(some, emb, policy, budget=budget).write.parquet(f"{path}/{part}")
-        done = store.spark.read.schema(EMBED_SCHEMA).parquet(f"{path}/{part}")
-        store.append(done.where(F.col("status") == "ok"), now or _now())
-    return store.spark.read.schema(EMBED_SCHEMA).parquet(*(f"{path}/{part}" for part in range(parts)))
+        # Texts are small and their work is not: each core gets a share, whatever the size of the files.
+        some = pend.where(F.col("bucket") % parts == part).repartition(store.spark.sparkContext.defaultParallelism, "text_hash")
+        embed_packed(some, emb, policy, budget=budget).write.parquet(f"{path}/{part}")
+        store.append(read.parquet(f"{path}/{part}").where(F.col("status") == "ok"), now or _now())
+    return unpacked(read.parquet(*(f"{path}/{part}" for part in range(parts)))).select(*EMBED_SCHEMA.fieldNames())
 
 
 def summary_texts(spark: SparkSession, data_dir: str, window: NewsWindow) -> DataFrame:
@@ -117,7 +125,12 @@ def embed_summaries(
 
 def attach_vectors(rows: DataFrame, store: EmbeddingStore, model: str, text_col: str = "combined") -> DataFrame:
     """Left-join stored vectors by the hash of each row's text; missing ones stay NULL."""
-    vecs = store.read(model).select("text_hash", "embedding")
+    return unpacked(attach_packed(rows, store, model, text_col))
+
+
+def attach_packed(rows: DataFrame, store: EmbeddingStore, model: str, text_col: str = "combined") -> DataFrame:
+    """:func:`attach_vectors` before the vectors are made whole, for rows that are moved again."""
+    vecs = store.read_packed(model).select("text_hash", "embedding", "sparse")
     return rows.withColumn("text_hash", text_hash(F.col(text_col))).join(vecs, "text_hash", "left")
 
 
@@ -131,7 +144,7 @@ def attach_embeddings(
 ) -> DataFrame:
     """Stored vectors attached to each summarised market event (after embedding pending texts)."""
     store = store or default_store(spark)
-    rows = summary_texts(spark, data_dir, NewsWindow(as_of, hours))
+    rows = written(summary_texts(spark, data_dir, NewsWindow(as_of, hours)).select(*JOINED_KEY, "combined"), "summaries")
     embed_pending(rows, store, HashingEmbedder(model=model))
     return attach_vectors(rows, store, model).select(*JOINED_KEY, "text_hash", "embedding")
 

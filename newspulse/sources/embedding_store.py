@@ -11,12 +11,15 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StringType, StructField, StructType, TimestampNTZType
 
 from newspulse.functions.timecodes import ntz_literal
+from newspulse.operators.embeddings import SPARSE, unpacked
 from newspulse.operators.joins import bounded_broadcast
 
 STORE_SCHEMA = StructType(
@@ -27,6 +30,8 @@ STORE_SCHEMA = StructType(
         StructField("written_at", TimestampNTZType(), False),
     ]
 )
+# Files may hold vectors packed; those without the column ``sparse`` hold all of them whole.
+FILE_SCHEMA = StructType([*STORE_SCHEMA, SPARSE])
 
 
 def _fs(spark: SparkSession, path: str):
@@ -48,14 +53,18 @@ class EmbeddingStore:
 
     def _rows(self, model: str | None = None) -> DataFrame:
         """The rows of all commits, with the name of their commit."""
-        schema = StructType([*STORE_SCHEMA, StructField("commit", StringType())])
+        schema = StructType([*FILE_SCHEMA, StructField("commit", StringType())])
         if not self._commits():
             return self.spark.createDataFrame([], schema)
         raw = self.spark.read.schema(schema).option("basePath", self.path).parquet(f"{self.path}/commit=*")
         return raw if model is None else raw.where(F.col("model") == F.lit(model))
 
     def read(self, model: str | None = None) -> DataFrame:
-        """One row per key: the earliest-written vector.
+        """One row per key: the earliest-written vector."""
+        return unpacked(self.read_packed(model)).select(*STORE_SCHEMA.fieldNames())
+
+    def read_packed(self, model: str | None = None) -> DataFrame:
+        """:meth:`read` with vectors as they are stored, for joins.
 
         No commit has a key twice, and two commits share one only if their appends
         raced.  The keys alone tell whether that has happened, so vectors are not
@@ -68,7 +77,7 @@ class EmbeddingStore:
             if keys.take(1):
                 rows = rows.join(bounded_broadcast(keys), ["text_hash", "model"], "left")
                 rows = rows.where(F.col("_first").isNull() | (F.col("_first") == F.struct("written_at", "commit")))
-        return rows.select(*STORE_SCHEMA.fieldNames())
+        return rows.select(*FILE_SCHEMA.fieldNames())
 
     def keys(self, model: str | None = None) -> DataFrame:
         return self._rows(model).select("text_hash", "model").distinct()
@@ -76,7 +85,7 @@ class EmbeddingStore:
     def append(self, batch: DataFrame, written_at: datetime) -> int:
         """Add the batch's keys not yet stored; returns the number of rows committed.
 
-        ``batch`` holds (text_hash, model, embedding); only successful vectors
+        ``batch`` holds (text_hash, model, embedding), perhaps packed; only successful vectors
         belong here.  Keys already stored keep their vector and time.  The batch
         is written as it comes and only its keys are compared; it is written
         again without the surplus rows if it has any.
@@ -84,10 +93,12 @@ class EmbeddingStore:
         key = ["text_hash", "model"]
         commit = uuid.uuid4().hex
         staging = f"{self.path}/_staging/{commit}"
-        new = batch.select(*key, "embedding").where(F.col("embedding").isNotNull()).withColumn("written_at", ntz_literal(written_at))
+        vector = [c for c in ("embedding", "sparse") if c in batch.columns]
+        new = batch.select(*key, *vector).where(reduce(or_, (F.col(c).isNotNull() for c in vector)))
+        new = new.withColumn("written_at", ntz_literal(written_at))
         new.write.mode("errorifexists").parquet(staging)
-        staged = self.spark.read.schema(STORE_SCHEMA).parquet(staging)
-        fresh = staged.select(*key).distinct().join(self.keys(), key, "left_anti")
+        staged = self.spark.read.schema(FILE_SCHEMA).parquet(staging)
+        fresh = staged.select(*key).distinct().join(self._rows().select(*key), key, "left_anti")
         count = fresh.count()
         if count == 0:
             return 0

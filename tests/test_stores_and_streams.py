@@ -1,5 +1,6 @@
 """Embedding store, stage cache, retry policy, ingest quarantine and streaming restart."""
 
+import hashlib
 import os
 import shutil
 from datetime import date, datetime, timedelta
@@ -206,3 +207,15 @@ def test_stopped_embedding_run_resumes_with_the_rest(spark, tmp_path, monkeypatc
     assert 0 < sum(commits) < 40
     again = embed_pending(texts, EmbeddingStore(spark, str(tmp_path / "store")), HashingEmbedder(dim=4), texts_per_commit=10)
     assert again.count() == 40 - sum(commits) and store.read().count() == 40
+
+
+def test_many_texts_take_few_commits_and_little_space(spark, tmp_path):
+    from newspulse.plans.embeddings import COMMITS, embed_pending
+
+    texts = spark.createDataFrame([(f"text {i}",) for i in range(60)], "combined string")
+    store, embedder = EmbeddingStore(spark, str(tmp_path / "store")), HashingEmbedder(dim=64)
+    assert embed_pending(texts, store, embedder, texts_per_commit=1).where("status = 'ok'").count() == 60
+    assert len(list((tmp_path / "store").glob("commit=*"))) <= COMMITS
+    assert store.read_packed().where("embedding IS NULL").count() == 60
+    have = {r["text_hash"]: r["embedding"] for r in store.read().collect()}
+    assert have == {hashlib.sha256(t.encode()).hexdigest(): embedder.embed(t).tolist() for t in (f"text {i}" for i in range(60))}
