@@ -20,7 +20,7 @@ from newspulse.operators.embeddings import (
     unpacked,
 )
 from newspulse.params import DEFAULT_AS_OF, DEFAULT_HOURS, NewsWindow
-from newspulse.plans.text import JOINED_KEY, summarised_market_news
+from newspulse.plans.text import JOINED_KEY, summarised_market_news, with_summary
 from newspulse.session import run_dir, stable_dir, written
 from newspulse.sources.embedding_store import EmbeddingStore
 
@@ -169,12 +169,34 @@ def enrich(
     policy: RetryPolicy | None = None,
 ) -> DataFrame:
     """Entity lists, summary and embedding for joined market news rows (resumable)."""
-    from newspulse.plans.text import with_summary
+    return unpacked(enrich_packed(written(summarised(joined), "summaries"), store, embedder, policy)).select(*ENRICHED_COLUMNS)
 
+
+def summarised(joined: DataFrame) -> DataFrame:
+    """The enriched columns of joined market news, but for the vector."""
+    return with_summary(joined).select(*(c for c in ENRICHED_COLUMNS if c != "embedding"))
+
+
+def by_country(enriched: DataFrame) -> DataFrame:
+    """Rows of :func:`enrich_packed` in order for a write by country, without another shuffle.
+
+    Vectors are made whole last, so that the rows that are sorted are small.
+    """
+    # A column that may be NULL would be sorted again by the writer, with whole vectors.
+    rows = enriched.withColumn("country", F.coalesce("country", F.lit("")))
+    return unpacked(rows.sortWithinPartitions("country")).select(*ENRICHED_COLUMNS)
+
+
+def enrich_packed(
+    rows: DataFrame,
+    store: EmbeddingStore,
+    embedder: Embedder | None = None,
+    policy: RetryPolicy | None = None,
+) -> DataFrame:
+    """:func:`summarised` rows, which are read twice, with their vectors before these are made whole."""
     emb = embedder or HashingEmbedder()
-    rows = with_summary(joined)
     embed_pending(rows, store, emb, policy)
-    return attach_vectors(rows, store, emb.model)
+    return attach_packed(rows, store, emb.model)
 
 
 def enrich_market_news(
@@ -192,5 +214,5 @@ def enrich_market_news(
     store = store or default_store(spark)
     out = enrich(joined_market_news(spark, data_dir, window), store)
     path = out_dir or run_dir(spark, "enriched")
-    out.select(*ENRICHED_COLUMNS).write.mode("errorifexists").parquet(path)
+    out.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

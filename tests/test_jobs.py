@@ -165,3 +165,10 @@ def test_report_of_the_whole_job_agrees_with_its_predictions(spark, sf01, tmp_pa
     assert {r["name"]: r["value"] for r in report if r["section"] == "attribution"} == pytest.approx(largest)
     with pytest.raises(ValueError, match="Unknown model"):
         models.fit_model_by_name(spark, sf01, "oracle")
+
+
+def test_summaries_for_enriching_are_made_once(spark, sf001, tmp_path, monkeypatch):
+    made, write = [], embeddings.written
+    monkeypatch.setattr(embeddings, "written", lambda df, job: made.append(job) or write(df, job))
+    got = embeddings.enrich_market_news(spark, sf001, store=EmbeddingStore(spark, str(tmp_path / "store")))
+    assert made == ["summaries"] and got.count() > 0 == got.where("embedding IS NULL").count()
