@@ -5,6 +5,8 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -110,17 +112,18 @@ SELECT * EXCLUDE (root), CASE WHEN root > 0 THEN (mean_with - mean_without) / ro
 
 def cosine(vector: Column, other: list[float]) -> Column:
     """Cosine of two vectors, exactly 1 for equal ones; NULL if either is all zeros."""
-    squares = float(sum(x * x for x in other))
-    pairs = F.arrays_zip(vector.alias("a"), F.lit(other).alias("b"))
-    sums = F.aggregate(
-        pairs,
-        F.struct(F.lit(0.0).alias("dot"), F.lit(0.0).alias("own")),
-        lambda s, x: F.struct(
-            (s["dot"] + x["a"].cast("double") * x["b"]).alias("dot"), (s["own"] + x["a"].cast("double") * x["a"].cast("double")).alias("own")
-        ),
-        lambda s: F.when((s["own"] > 0) & F.lit(squares > 0), s["dot"] / F.sqrt(s["own"] * squares)),
-    )
-    return F.when(sums.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sums)))
+    to = np.asarray(other, np.float64)
+    squares = (to * to).sum()
+
+    def one(v: np.ndarray) -> float | None:
+        v = v.astype(np.float64)
+        own = (v * v).sum()
+        return float(np.clip((v * to).sum() / np.sqrt(own * squares), -1, 1)) if own > 0 and squares > 0 else None
+
+    def near(vectors: pd.Series) -> pd.Series:
+        return pd.Series([one(v) for v in vectors], dtype="Float64")
+
+    return F.pandas_udf(near, "double")(vector)
 
 
 def match_news_to_interest(

@@ -62,3 +62,13 @@ def test_ablation_tests_every_feature_set_on_the_same_rows(spark, sf001):
         assert found[None, None].n == sum(r.n for k, r in found.items() if k != (None, None))
         for k, r in found.items():
             assert r.auc_gain == (None if r.roc_auc is None else r.roc_auc - prices[k].roc_auc)
+
+
+def test_cosine_takes_vectors_whole(spark):
+    vector = [math.sin(i) for i in range(1536)]
+    rows = spark.createDataFrame([(vector,), ([-x for x in vector],)], "v array<float>")
+    own = rows.first()["v"]
+    found = rows.select(insights.cosine(F.col("v"), own))
+    assert [r[0] for r in found.collect()] == [1.0, -1.0]
+    # No expression is evaluated for each element.
+    assert "lambdafunction" not in found._jdf.queryExecution().optimizedPlan().toString()
