@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType,
 
 from newspulse.operators.events import market_countries
 from newspulse.params import DEFAULT_AS_OF, DEFAULT_HOURS, NewsWindow
-from newspulse.plans.embeddings import ENRICHED_COLUMNS, default_store, enrich
+from newspulse.plans.embeddings import by_country, default_store, enrich_packed, summarised
 from newspulse.plans.news import joined_market_news
 from newspulse.session import stable_dir
 from newspulse.sources import tables
@@ -72,7 +72,7 @@ def refresh_news_caches(
         joined = joined_parts[0]
         for part in joined_parts[1:]:
             joined = joined.unionByName(part, allowMissingColumns=True)
-        enriched = enrich(joined, default_store(spark)).select(*ENRICHED_COLUMNS)
+        enriched = by_country(enrich_packed(summarised(joined), default_store(spark)))
         cache.write("enriched", key, enriched, need_enrich, now)
         status += [("enriched", c, False, "recomputed", now) for c in need_enrich]
     return spark.createDataFrame(status, STATUS_SCHEMA)

@@ -16,8 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-from newspulse.session import balanced
-
 MANIFEST_SCHEMA = StructType(
     [
         StructField("stage", StringType(), False),
@@ -65,9 +63,13 @@ class StageCache:
         return out
 
     def write(self, stage: str, key: str, df: DataFrame, countries, now: datetime) -> str:
-        """Store ``df`` (with a ``country`` column) and record one manifest entry per country."""
+        """Store ``df`` (with a ``country`` column) and record one manifest entry per country.
+
+        Each task writes a file for each of its countries; gathering wide rows by
+        country first would shuffle all of them once more.
+        """
         path = f"{self.root}/{stage}/{uuid.uuid4().hex}"
-        balanced(df, "country").write.mode("errorifexists").partitionBy("country").parquet(path)
+        df.write.mode("errorifexists").partitionBy("country").parquet(path)
         rows = [(stage, key, c, now, path) for c in countries]
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/manifest")
         return path

@@ -219,3 +219,18 @@ def test_many_texts_take_few_commits_and_little_space(spark, tmp_path):
     assert store.read_packed().where("embedding IS NULL").count() == 60
     have = {r["text_hash"]: r["embedding"] for r in store.read().collect()}
     assert have == {hashlib.sha256(t.encode()).hexdigest(): embedder.embed(t).tolist() for t in (f"text {i}" for i in range(60))}
+
+
+def test_cached_stages_are_written_without_another_shuffle(spark, tmp_path):
+    from newspulse.plans.embeddings import by_country, enrich_packed
+
+    base = {"GlobalEventID": 1, "GKGRECORDID": "r", "processed_persons": "", "processed_organizations": "", "processed_locations": "", "processed_themes": ""}
+    # Market news made up for the test.
+    rows = spark.createDataFrame([dict(base, country=c, combined=f"news of {c}") for c in ("TH", "US", "TH")])
+    enriched = by_country(enrich_packed(rows, EmbeddingStore(spark, str(tmp_path / "store"))))
+    plan = enriched._jdf.queryExecution().optimizedPlan().toString()
+    assert "Rebalance" not in plan and plan.index("vectorToArray" if "vectorToArray" in plan else "UDF(") < plan.index("Sort [country")
+    StageCache(spark, str(tmp_path / "cache")).write("enriched", "k", enriched.repartition(3), ["TH", "US"], datetime(2024, 4, 1))
+    [written] = (tmp_path / "cache" / "enriched").iterdir()
+    got = spark.read.parquet(str(written)).collect()
+    assert sorted(r["country"] for r in got) == ["TH", "TH", "US"] and {len(r["embedding"]) for r in got} == {1536}
