@@ -234,3 +234,22 @@ def test_cached_stages_are_written_without_another_shuffle(spark, tmp_path):
     [written] = (tmp_path / "cache" / "enriched").iterdir()
     got = spark.read.parquet(str(written)).collect()
     assert sorted(r["country"] for r in got) == ["TH", "TH", "US"] and {len(r["embedding"]) for r in got} == {1536}
+
+
+def test_streamed_news_equals_that_of_a_batch_job(spark, sf001, tmp_path, monkeypatch):
+    from newspulse.plans import embeddings
+    from newspulse.sources import tables
+    from newspulse.streaming import news
+
+    summaries = []
+    monkeypatch.setattr(news, "written", lambda df, job: summaries.append(job) or embeddings.written(df, job))
+    landing, store = str(tmp_path / "landing"), EmbeddingStore(spark, str(tmp_path / "store"))
+    tables.news_events(spark, sf001).write.partitionBy("ingest_date").parquet(landing)
+    got = news.run_enrich_stream(
+        spark, landing, tables.market_map(spark, sf001), tables.article_knowledge(spark, sf001), store, str(tmp_path / "table"), str(tmp_path / "progress")
+    )
+    want = embeddings.enrich_market_news(spark, sf001, store=store)
+    columns = ["country", "GlobalEventID", "GKGRECORDID", "combined", "embedding"]
+    assert got.select(columns).exceptAll(want.select(columns)).count() == 0 and got.count() == want.count() > 0
+    # A batch's joins and summaries run once, though its texts are read twice.
+    assert summaries == ["summaries"]
