@@ -253,3 +253,14 @@ def test_streamed_news_equals_that_of_a_batch_job(spark, sf001, tmp_path, monkey
     assert got.select(columns).exceptAll(want.select(columns)).count() == 0 and got.count() == want.count() > 0
     # A batch's joins and summaries run once, though its texts are read twice.
     assert summaries == ["summaries"]
+
+
+def test_batches_grow_with_what_has_landed(spark, tmp_path, monkeypatch):
+    from newspulse.streaming import news
+
+    landing = str(tmp_path / "landing")
+    spark.range(4000).repartition(8).write.parquet(landing)
+    assert news.batch_bytes(spark, landing) == news.BATCH_BYTES
+    monkeypatch.setattr(news, "BATCH_BYTES", 1)
+    size = sum(f.stat().st_size for f in (tmp_path / "landing").glob("*.parquet"))
+    assert size // news.BATCH_SHARE <= news.batch_bytes(spark, landing) <= size
