@@ -264,3 +264,13 @@ def test_batches_grow_with_what_has_landed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(news, "BATCH_BYTES", 1)
     size = sum(f.stat().st_size for f in (tmp_path / "landing").glob("*.parquet"))
     assert size // news.BATCH_SHARE <= news.batch_bytes(spark, landing) <= size
+
+
+def test_stream_state_is_kept_off_the_heap(spark, tmp_path):
+    from newspulse.streaming.news import ROCKSDB, STATE_PROVIDER, run_hourly_rollup
+
+    landing, progress = str(tmp_path / "landing"), tmp_path / "progress"
+    news_rows(spark, [(1, 20240105101500, "TH", date(2024, 1, 5))]).write.partitionBy("ingest_date").parquet(landing)
+    countries = spark.createDataFrame([("TH",)], "country string")
+    assert run_hourly_rollup(spark, landing, countries, str(tmp_path / "table"), str(progress)).count() == 1
+    assert ROCKSDB in (progress / "offsets" / "0").read_text() and STATE_PROVIDER not in spark.conf.getAll
