@@ -23,19 +23,19 @@ def links_in_time(spans: DataFrame, keys: list[str], gap: int) -> DataFrame:
     """
     spans = spans.withColumn("stretch", F.floor(F.col("start") / gap))
     same = Window.partitionBy(*keys, "stretch")
-    spans = spans.withColumn("first", F.min("id").over(same))
-    stretches = spans.groupBy(*keys, "stretch").agg(F.min("first").alias("id"), F.min("start").alias("start"), F.max("end").alias("end"))
+    # Stretches are summed up from the spans as they come: most need no sort, which the window does.
+    stretches = spans.groupBy(*keys, "stretch").agg(F.min("id").alias("id"), F.min("start").alias("start"), F.max("end").alias("end"))
     earlier = Window.partitionBy(*keys).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     latest = stretches.withColumn("latest", F.max(F.struct("end", "id")).over(earlier))
     across = latest.where(F.col("start") - F.col("latest.end") <= gap).select(F.col("id").alias("a"), F.col("latest.id").alias("b"))
-    return spans.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).unionAll(across)
+    return spans.withColumn("first", F.min("id").over(same)).where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).unionAll(across)
 
 
 def record_stories(records: DataFrame, hours: int = LINK_HOURS) -> DataFrame:
     """``records`` with ``story``, the smallest GKGRECORDID of the record's story.
 
     Records at most ``hours`` apart are linked if they share three names or their
-    DocumentIdentifier.  Names are compared by 64-bit hashes.
+    DocumentIdentifier.  Names and records are compared by 64-bit hashes.
 
     Three shared names are a key like any other, so no two records are compared.
     To keep the number of such keys low, records with the same names and nearly
@@ -46,7 +46,8 @@ def record_stories(records: DataFrame, hours: int = LINK_HOURS) -> DataFrame:
     time = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', record_time)")
     hashed = lambda kind: F.transform(F.filter(kind, lambda n: n != ""), lambda n: F.xxhash64(F.lit(kind), n))
     names = F.array_sort(F.array_union(hashed("persons"), hashed("organizations")))
-    rows = records.select(F.col("GKGRECORDID").alias("id"), time.alias("start"), time.alias("end"), "DocumentIdentifier", names.alias("names")).checkpoint()
+    node = F.when(F.col("GKGRECORDID").isNotNull(), F.xxhash64("GKGRECORDID"))
+    rows = records.select("GKGRECORDID", node.alias("id"), time.alias("start"), time.alias("end"), "DocumentIdentifier", names.alias("names")).checkpoint()
 
     by_address = links_in_time(rows.where("DocumentIdentifier <> ''").select("DocumentIdentifier", "id", "start", "end"), ["DocumentIdentifier"], gap)
 
@@ -63,8 +64,11 @@ def record_stories(records: DataFrame, hours: int = LINK_HOURS) -> DataFrame:
     threes = pairs.join(common, ["x", "y"]).select("id", "start", "end", "x", "y", F.explode("rest").alias("z"))
     by_names = links_in_time(threes, ["x", "y", "z"], gap)
 
-    roots = components(by_address.unionAll(equal).unionAll(by_names)).select(F.col("node").alias("GKGRECORDID"), F.col("root").alias("story"))
-    return records.join(roots, "GKGRECORDID", "left").withColumn("story", F.coalesce("story", "GKGRECORDID"))
+    roots = components(by_address.unionAll(equal).unionAll(by_names)).withColumnRenamed("node", "id")
+    roots = roots.unionAll(roots.select(F.col("root").alias("id"), "root").distinct())
+    members = rows.select("GKGRECORDID", "id").distinct().join(roots, "id")
+    stories = members.join(members.groupBy("root").agg(F.min("GKGRECORDID").alias("story")), "root").select("GKGRECORDID", "story")
+    return records.join(stories, "GKGRECORDID", "left").withColumn("story", F.coalesce("story", "GKGRECORDID"))
 
 
 def news_stories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -116,3 +116,11 @@ def test_news_stories_count_every_record_once(spark, sf001):
     out = stories.news_stories(spark, sf001).toPandas()
     assert out["records"].sum() == tables.article_knowledge(spark, sf001).count()
     assert out["story"].is_unique and (out["last_time"] >= out["first_time"]).all()
+
+
+def test_links_sort_the_spans_of_a_key_once(spark):
+    rows = [("k", 5, 0, 0), ("k", 3, 10, 10), ("k", 9, 105, 105), ("k", 7, 500, 500), ("other", 1, 10, 10)]
+    edges = stories.links_in_time(spark.createDataFrame(rows, "key string, id long, start long, end long"), ["key"], 100)
+    assert sorted(map(tuple, edges.collect())) == [(5, 3), (9, 3)]
+    # One window over the spans and one over the stretches, which are few.
+    assert edges._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 2
