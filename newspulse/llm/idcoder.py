@@ -9,22 +9,31 @@ from __future__ import annotations
 import numpy as np
 
 BLOCK = 4096
-SLOTS = 1024
+SLOTS = 512
 TOTAL_BITS = 12
-REFRESH = 128
-HITS, CONTEXTS, EVENTS = 3, 3, 32
+REFRESH = 256
+# An id is coded as one event: order 2 is right, order 1 is right, it is one of
+# the block's frequent ids, or it lies in one of the ranges that begin at LITERAL_FROM.
+# In the last case so many low bits follow as they are.
+LITERAL_FROM, LITERAL_BITS = [0, *(1 << np.arange(8, 20)), 0], [8, *range(8, 20), 28]
+GUESSES, CONTEXTS, EVENTS = 2, 3, 32
+LITERAL = EVENTS - len(LITERAL_BITS)
+FREQUENT = LITERAL - GUESSES
+LOW_BITS = np.array([0] * LITERAL + LITERAL_BITS)
+# The event of a literal by its number of bits.
+LITERAL_EVENT = LITERAL + np.clip(np.arange(29) - 8, 0, len(LITERAL_BITS) - 1)
 _U = np.uint64
-_TOP, _BOTTOM = _U(1 << 32), _U(1 << 24)
+_TOP, _BOTTOM, _WORD = _U(1 << 32), _U(1 << 24), _U(32)
+_LOW_MASKS = (1 << LOW_BITS) - 1
 
 
 class _Contexts:
     """What each block has seen so far, and so the odds of what comes next.
 
     Order 2 and order 1 predict the id that last followed the same two ids or
-    the same id; order 0 predicts the block's majority so far.  The next id is
-    coded as the first prediction that is right, or else as its number of bits,
-    with the bits below the highest after it.  The odds mix the counts of
-    events seen while the predictions agreed as they do now with all counts.
+    the same id; order 0 knows how often each of the block's frequent ids came.
+    The odds mix the counts of events seen while the predictions agreed as they
+    do now with all counts.
     """
 
     def __init__(self, blocks: int):
@@ -32,46 +41,43 @@ class _Contexts:
         self.context_row = np.arange(blocks) * CONTEXTS
         self.after_two, self.after_one = np.full(blocks * SLOTS, -1, np.int32), np.full(blocks * SLOTS, -1, np.int32)
         self.last, self.one, self.two = np.zeros(blocks, int), self.row, self.row
-        self.major, self.lead = np.full(blocks, -1), np.zeros(blocks, int)
-        self.counts = np.ones(blocks * CONTEXTS * EVENTS)
-        self.seen = 0
+        self.counts = np.ones(blocks * CONTEXTS * EVENTS, np.float32)
+        self.recent, self.n_recent, self.seen = np.empty((REFRESH, blocks), int), 0, 0
 
     def predict(self) -> None:
-        if self.seen % REFRESH == 0:
+        if self.seen % REFRESH == 0 or self.seen & (self.seen - 1) == 0:
             self._refresh()
         self.seen += 1
-        self.one = self.row + (self.last & (SLOTS - 1))
-        two = self.after_two.take(self.two)
-        self.guess = two, self.after_one.take(self.one), self.major
-        self.context = (self.context_row + (two >= 0) + ((two == self.guess[1]) & (two >= 0))) * EVENTS
+        self.two_says, self.one_says = self.after_two.take(self.two), self.after_one.take(self.one)
+        known = self.two_says >= 0
+        self.context = self.context_row + known + (known & (self.two_says == self.one_says))
 
     def _refresh(self) -> None:
+        self.counts += (8 * np.bincount(self.recent[: self.n_recent].ravel(), minlength=len(self.counts))).astype(np.float32)
+        self.n_recent = 0
         counts = self.counts.reshape(-1, CONTEXTS, EVENTS)
         whole = counts.sum(1, keepdims=True)
-        odds = 0.8 * counts / counts.sum(2, keepdims=True) + 0.2 * whole / whole.sum(2, keepdims=True)
-        sizes = 1 + (odds * ((1 << TOTAL_BITS) - EVENTS)).astype(int)
-        ends = np.cumsum(sizes, 2)
-        ends[..., -1] = 1 << TOTAL_BITS
-        self.ends = ends.ravel().astype(_U)
-        self.begins = np.concatenate([np.zeros((*ends.shape[:2], 1), int), ends[..., :-1]], 2).ravel().astype(_U)
-
-    def event(self, ids: np.ndarray, bits: np.ndarray) -> np.ndarray:
-        two, one, zero = self.guess
-        event = bits + HITS
-        for i, guess in ((2, zero), (1, one), (0, two)):
-            event[ids == guess] = i
-        return event
-
-    def update(self, ids: np.ndarray, at: np.ndarray) -> None:
-        self.counts[at] += 8
+        odds = counts * (0.8 / counts.sum(2, keepdims=True)) + whole * (0.2 / whole.sum(2, keepdims=True))
+        sizes = 1 + (odds * ((1 << TOTAL_BITS) - EVENTS)).astype(np.uint16)
+        self.ends = np.cumsum(sizes, 2, dtype=np.uint16).reshape(-1, EVENTS)
+        self.ends[:, -1] = 1 << TOTAL_BITS
+        self.begins = np.zeros_like(self.ends)
+        self.begins[:, 1:] = self.ends[:, :-1]
+
+    def span(self, event: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Count the events; return where their shares of the odds begin, and the shares."""
+        at = self.context * EVENTS + event
+        self.recent[self.n_recent] = at
+        self.n_recent += 1
+        begin = self.begins.take(at)
+        return begin.astype(_U), (self.ends.take(at) - begin).astype(_U)
+
+    def update(self, ids: np.ndarray) -> None:
         self.after_two[self.two] = ids
         self.after_one[self.one] = ids
+        self.one = self.row + (ids & (SLOTS - 1))
         self.two = self.row + ((self.last * 31 + ids * 1009) & (SLOTS - 1))
         self.last = ids
-        same = ids == self.major
-        new = self.lead == 0
-        self.major = np.where(new, ids, self.major)
-        self.lead += np.where(same | new, 1, -1)
 
 
 class _Range:
@@ -91,40 +97,75 @@ class _Range:
         return np.flatnonzero(settled | small)
 
     def shift(self, at: np.ndarray) -> None:
-        self.low[at] <<= _U(32)
-        self.width[at] <<= _U(32)
+        self.low[at] <<= _WORD
+        self.width[at] <<= _WORD
 
 
-def _id_bits(ids: np.ndarray) -> np.ndarray:
-    return np.frexp(ids.astype(np.float64))[1]
+class _Words:
+    """32-bit words that are added to some of the blocks at a time."""
+
+    def __init__(self, blocks: int, most: int):
+        self.words, self.first = np.empty(blocks * most, np.uint32), np.arange(blocks) * most
+        self.next = self.first.copy()
+
+    def add(self, at: np.ndarray, words: np.ndarray) -> None:
+        place = self.next[at]
+        self.words[place] = words
+        self.next[at] = place + 1
+
+    def of(self, block: int) -> np.ndarray:
+        return self.words[self.first[block] : self.next[block]]
+
+
+def _frequent_ids(ids: np.ndarray) -> np.ndarray:
+    """The most frequent ids of each row, in ascending order of their counts."""
+    ordered = np.sort(ids, 1).astype(int)
+    begins = np.flatnonzero(np.diff(ordered, axis=1, prepend=-1))
+    keys = np.zeros(ids.size, int)
+    keys[begins] = np.diff(begins, append=ids.size) << 32 | ordered.ravel()[begins]
+    found = np.sort(keys.reshape(ids.shape), 1)[:, -FREQUENT:] & 0xFFFFFFFF
+    return np.pad(found, ((0, 0), (FREQUENT - found.shape[1], 0)))
 
 
 def encode_blocks(ids: np.ndarray) -> list[np.ndarray]:
-    """The 32-bit words of each row of ``ids``, a block each; ids are below 2**28."""
+    """The 32-bit words of each row of ``ids``, a block each; ids are below 2**28.
+
+    A block is the number of words from its range coder, its frequent ids, these
+    words, and the low bits of its other ids.
+    """
     blocks, n = ids.shape
     contexts, coder = _Contexts(blocks), _Range(blocks)
-    out, used = np.zeros((blocks, 2 * n + 2), np.uint32), np.zeros(blocks, int)
-
-    def send(at: np.ndarray) -> None:
-        out[at, used[at]] = coder.low[at] >> _U(32)
-        used[at] += 1
-        coder.shift(at)
-
-    columns = np.ascontiguousarray(ids.T).astype(int)
-    lengths = _id_bits(columns)
-    for value, bits in zip(columns, lengths):
+    coded, low_bits = _Words(blocks, n + 2), _Words(blocks, n + 1)
+    waiting, n_waiting = np.zeros(blocks, int), np.zeros(blocks, int)
+    frequent = _frequent_ids(ids)
+    frequent_row = np.arange(blocks) * FREQUENT
+    rank_at = np.zeros(blocks * SLOTS, np.uint8)
+    rank_at[contexts.row[:, None] + (frequent & (SLOTS - 1))] = np.arange(FREQUENT)
+
+    for value in np.ascontiguousarray(ids.T).astype(int):
         contexts.predict()
-        event = contexts.event(value, bits)
-        at = contexts.context + event
-        begin = contexts.begins.take(at)
-        send(coder.narrow(coder.width >> _U(TOTAL_BITS), begin, contexts.ends.take(at) - begin))
-        rest = np.where(event >= HITS, np.maximum(bits - 1, 0), 0)
-        send(coder.narrow(coder.width >> rest.astype(_U), (value & ((1 << rest) - 1)).astype(_U), _U(1)))
-        contexts.update(value, at)
+        event = LITERAL_EVENT.take(np.frexp(value.astype(float))[1])
+        rank = rank_at.take(contexts.row + (value & (SLOTS - 1)))
+        event = np.where(frequent.take(frequent_row + rank) == value, GUESSES + rank, event)
+        event = np.where(value == contexts.one_says, 1, event)
+        event = np.where(value == contexts.two_says, 0, event)
+        settled = coder.narrow(coder.width >> _U(TOTAL_BITS), *contexts.span(event))
+        coded.add(settled, coder.low[settled] >> _WORD)
+        coder.shift(settled)
+        waiting |= (value & _LOW_MASKS.take(event)) << n_waiting
+        n_waiting += LOW_BITS.take(event)
+        full = np.flatnonzero(n_waiting >= 32)
+        low_bits.add(full, waiting[full] & 0xFFFFFFFF)
+        waiting[full] >>= 32
+        n_waiting[full] -= 32
+        contexts.update(value)
     everything = np.arange(blocks)
-    send(everything)
-    send(everything)
-    return [row[:k] for row, k in zip(out, used)]
+    for _ in range(2):
+        coded.add(everything, coder.low >> _WORD)
+        coder.shift(everything)
+    low_bits.add(everything, waiting)
+    sizes = coded.next - coded.first
+    return [np.concatenate([sizes[i : i + 1], frequent[i], coded.of(i), low_bits.of(i)]).astype(np.uint32) for i in range(blocks)]
 
 
 def decode_blocks(words: list[np.ndarray], n: int) -> np.ndarray:
@@ -133,33 +174,36 @@ def decode_blocks(words: list[np.ndarray], n: int) -> np.ndarray:
     contexts, coder = _Contexts(blocks), _Range(blocks)
     sizes = np.array([len(w) for w in words])
     data = np.concatenate([*words, np.zeros(2, np.uint32)]).astype(_U)
-    next_word, last = np.cumsum(sizes) - sizes, len(data) - 1
-    code = (data[next_word] << _U(32)) | data[next_word + 1]
-    next_word = next_word + 2
-    ids = np.empty((n, blocks), int)
-
-    def receive(at: np.ndarray) -> None:
-        code[at] = (code[at] << _U(32)) | data[np.minimum(next_word[at], last)]
-        next_word[at] += 1
-        coder.shift(at)
+    pairs = data[:-1] | data[1:] << _WORD
+    begins, last = np.cumsum(sizes) - sizes, len(data) - 1
+    next_word = begins + 1 + FREQUENT
+    next_bit = 32 * (next_word + data[begins].astype(int))
+    # What each event says, apart from guesses and low bits.
+    says = np.zeros((blocks, EVENTS), int)
+    says[:, GUESSES:LITERAL] = data[begins[:, None] + np.arange(1, 1 + FREQUENT)]
+    says[:, LITERAL:] = LITERAL_FROM
+    says_row = np.arange(blocks) * EVENTS
+    code = (data[next_word] << _WORD) | data[next_word + 1]
+    next_word += 2
+    ids = np.empty((n, blocks), np.uint32)
 
     for row in range(n):
         contexts.predict()
         unit = coder.width >> _U(TOTAL_BITS)
-        place = np.minimum((code - coder.low) // unit, _U((1 << TOTAL_BITS) - 1))
-        at = contexts.context.copy()
-        for half in (16, 8, 4, 2, 1):
-            at += half * (contexts.ends.take(at + (half - 1)) <= place)
-        event = at - contexts.context
-        begin = contexts.begins.take(at)
-        receive(coder.narrow(unit, begin, contexts.ends.take(at) - begin))
-        bits = event - HITS
-        rest = np.maximum(bits - 1, 0)
-        unit = coder.width >> rest.astype(_U)
-        low_bits = np.minimum((code - coder.low) // unit, ((1 << rest) - 1).astype(_U))
-        receive(coder.narrow(unit, low_bits, _U(1)))
-        literal = np.where(bits > 0, (1 << rest) | low_bits.astype(int), 0)
-        value = np.where(event == 0, contexts.guess[0], np.where(event == 1, contexts.guess[1], np.where(event == 2, contexts.guess[2], literal)))
-        contexts.update(value, at)
+        place = np.minimum((code - coder.low) // unit, _U((1 << TOTAL_BITS) - 1)).astype(np.uint16)
+        # The number of events that end at or before the place: EVENTS bits a block.
+        before = contexts.ends.take(contexts.context, 0) <= place[:, None]
+        event = np.bitwise_count(np.packbits(before).view(np.uint32)).astype(int)
+        settled = coder.narrow(unit, *contexts.span(event))
+        word = next_word[settled]
+        code[settled] = (code[settled] << _WORD) | data[np.minimum(word, last)]
+        next_word[settled] = word + 1
+        coder.shift(settled)
+        low_bits = (pairs.take(next_bit >> 5, mode="clip") >> (next_bit & 31).astype(_U)).astype(int) & _LOW_MASKS.take(event)
+        next_bit += LOW_BITS.take(event)
+        value = says.take(says_row + event) | low_bits
+        value = np.where(event == 1, contexts.one_says, value)
+        value = np.where(event == 0, contexts.two_says, value)
+        contexts.update(value)
         ids[row] = value
-    return ids.T
+    return np.ascontiguousarray(ids.T)

@@ -2,11 +2,13 @@
 
 import gzip
 import hashlib
+import io
 import os
 import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,6 +144,37 @@ def test_token_files_round_trip(spark, tmp_path):
         start += len(want)
 
 
+def test_words_have_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Made-up texts of parts that meet in every order.
+    parts = [*" \t\n\r\x1c\x85\xa0\u2003\u3000\u200b.,?!|\x00", "  ", "a", "the", "é", "×", "Ü", "'s", "12", "日本。", "က", "😀", "<|endoftext|>"]
+    r = random.Random(4)
+    texts = ["", *("".join(r.choices(parts, k=r.randint(0, 12))) for _ in range(5000)), ""]
+    encoder, file = tokenfiles.TextEncoder(model), io.BytesIO()
+    writer = tokenfiles.TokenWriter(file)
+    for at in (0, 1, 3000):
+        part = pa.array(texts).slice(at, {0: 1, 1: 2999}.get(at))
+        writer.write(np.arange(at, at + len(part)), *encoder.encode(part))
+    writer.close()
+    got = [x.tolist() for _, n, ids in tokenfiles.read_tokens(file, len(file.getvalue())) for x in np.split(ids, np.cumsum(n)[:-1])]
+    assert got == [e.ids + [0] for e in model.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_repeated_words_are_coded_as_one_number_each(monkeypatch):
+    from tokenizers import Tokenizer
+
+    model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    coded = []
+    monkeypatch.setattr(tokenfiles, "encode_blocks", lambda ids: coded.append(ids.size) or idcoder.encode_blocks(ids))
+    writer = tokenfiles.TokenWriter(io.BytesIO())
+    texts = pa.array([" ".join(random.Random(i).choices(prose(0), k=400)) for i in range(100)])
+    writer.write(np.arange(100), *tokenfiles.TextEncoder(model).encode(texts))
+    writer.close()
+    assert sum(coded) < writer.n_tokens / 2
+
+
 def test_nearest_matches_brute_force(spark):
     r = np.random.default_rng(0)
     vectors = r.normal(size=(300, 16)).round(2).tolist()
